@@ -111,7 +111,7 @@ def tag_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFra
     else:
         data_cols = [c for c in df.columns if c not in (rules.order, "received_at")]
         firsts = first_of_equal_rows(df.select(rules.order, *data_cols), data_cols, rules.order)
-        flagged = df.join(firsts.select(rules.order, F.lit(True).alias(FIRST_FLAG)), rules.order, "left")
+        flagged = df.join(firsts.select(rules.order, F.lit(True).alias(FIRST_FLAG)).hint("merge"), rules.order, "left")
         is_dup = ~F.coalesce(F.col(FIRST_FLAG), F.lit(False))
     flagged = with_dates(flagged).withColumns({
         "lat_value": parse_decimal("lat"),

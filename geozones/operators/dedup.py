@@ -5,6 +5,12 @@ null keys) to one task. Instead the lowest order value per key is found by a
 hash aggregate, which combines map-side so a hot key costs one row per input
 partition, and the survivors are then picked by a join on the order column,
 which is unique and therefore evenly spread.
+
+That join is pinned to a sort-merge join: the first-copy table holds about one
+row per distinct key, which grows with the export, so it must not be
+broadcast. The shuffle on the order column also spreads the rows of a file
+with few row groups over all tasks, so the parsing that follows runs in
+parallel.
 """
 
 from __future__ import annotations
@@ -26,14 +32,14 @@ def flag_first_rows(df: DataFrame, key: str, order: str = "row_seq") -> DataFram
     ``order`` must be unique per row.
     """
     firsts = first_order_values(df, key, order).select(order, F.lit(True).alias(FIRST_FLAG))
-    flagged = df.join(firsts, on=order, how="left")
+    flagged = df.join(firsts.hint("merge"), on=order, how="left")
     return flagged.withColumn(FIRST_FLAG, F.coalesce(F.col(FIRST_FLAG), F.lit(False)))
 
 
 def first_rows(df: DataFrame, key: str, order: str = "row_seq") -> DataFrame:
     """Keeps the row with the lowest ``order`` for each key; all null keys form one key."""
     firsts = first_order_values(df, key, order).select(order)
-    return df.join(firsts, on=order, how="left_semi")
+    return df.join(firsts.hint("merge"), on=order, how="left_semi")
 
 
 def first_of_equal_rows(df: DataFrame, data_cols: list[str], order: str = "row_seq",
