@@ -113,6 +113,12 @@ def tag_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFra
         firsts = first_of_equal_rows(df.select(rules.order, *data_cols), data_cols, rules.order)
         flagged = df.join(firsts.select(rules.order, F.lit(True).alias(FIRST_FLAG)).hint("merge"), rules.order, "left")
         is_dup = ~F.coalesce(F.col(FIRST_FLAG), F.lit(False))
+    return tag_rules(flagged, is_dup, rules).drop(FIRST_FLAG)
+
+
+def tag_rules(flagged: DataFrame, is_dup: Column, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """Adds parsed dates and coordinates and ``reason`` to normalised lines whose
+    duplicate flag ``is_dup`` was decided by the caller."""
     flagged = with_dates(flagged).withColumns({
         "lat_value": parse_decimal("lat"),
         "long_value": parse_decimal("long"),
@@ -125,7 +131,7 @@ def tag_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFra
             F.lit("kept"),
         ))
     )
-    return flagged.withColumn("reason", reason).drop(FIRST_FLAG)
+    return flagged.withColumn("reason", reason)
 
 
 def kept_rows(tagged: DataFrame) -> DataFrame:
