@@ -6,6 +6,8 @@ widest longitude gap a pair within the radius can have at the data's largest
 absolute latitude (cells wrap at the antimeridian). Each point is listed in
 its own cell and joined with the points listed under the 3 × 3 cells around
 it, an equi-join on the cell key, and the exact great-circle test follows.
+Only half of the 3 × 3 stencil is listed, so each unordered pair is produced
+once.
 
 Identical coordinates are collapsed into weighted positions before the join,
 so repeated positions cost one row. Dense cells remain the cost centre; with
@@ -56,23 +58,32 @@ def radius_pairs(points: DataFrame, radius_km: float, id_col: str, lat: str = "l
     cy, cx = _cell_cols(lat, lon, dlat, n_lon)
     base = points.select(F.col(id_col).alias("_id"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"),
                          *[F.col(c).alias(f"_c_{c}") for c in carry], cy.alias("_cy"), cx.alias("_cx"))
+    # Half stencil: a point is listed under its own cell and the four cells
+    # "before" it, so each pair of neighbouring cells meets exactly once and
+    # only pairs inside one cell need the id order test.
     shifts = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                       for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+                       for dy, dx in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))])
     near = base.select("*", F.explode(shifts).alias("_o")).select(
         F.col("_id").alias("_nid"), F.col("_lat").alias("_nlat"), F.col("_lon").alias("_nlon"),
         *[F.col(f"_c_{c}").alias(f"_n_{c}") for c in carry],
+        F.col("_cy").alias("_ocy"), F.col("_cx").alias("_ocx"),
         (F.col("_cy") + F.col("_o.dy")).alias("_cy"),
         F.pmod(F.col("_cx") + F.col("_o.dx"), F.lit(n_lon)).alias("_cx"),
     )
     if n_lon < 3:
         near = near.dropDuplicates(["_nid", "_cy", "_cx"])
-    joined = base.join(near, ["_cy", "_cx"]).where(F.col("_id") < F.col("_nid"))
+    same_cell = (F.col("_ocy") == F.col("_cy")) & (F.col("_ocx") == F.col("_cx"))
+    joined = base.join(near, ["_cy", "_cx"]).where(
+        (~same_cell & (F.col("_id") != F.col("_nid"))) | (same_cell & (F.col("_id") < F.col("_nid"))))
     km = haversine_km("_lat", "_lon", "_nlat", "_nlon")
     close = (km < radius_km) if strict else (km <= radius_km)
     out = joined.withColumn("km", km).where(close)
-    return out.select(F.col("_id").alias("src"), F.col("_nid").alias("dst"), "km",
-                      *[F.col(f"_c_{c}").alias(f"src_{c}") for c in carry],
-                      *[F.col(f"_n_{c}").alias(f"dst_{c}") for c in carry])
+    swap = F.col("_id") > F.col("_nid")
+    pairs = out.select(F.least("_id", "_nid").alias("src"), F.greatest("_id", "_nid").alias("dst"), "km",
+                      *[F.when(swap, F.col(f"_n_{c}")).otherwise(F.col(f"_c_{c}")).alias(f"src_{c}") for c in carry],
+                      *[F.when(swap, F.col(f"_c_{c}")).otherwise(F.col(f"_n_{c}")).alias(f"dst_{c}") for c in carry])
+    # With fewer than three longitude cells the stencil wraps onto itself.
+    return pairs.dropDuplicates(["src", "dst"]) if n_lon < 3 else pairs
 
 
 def weighted_positions(points: DataFrame, id_col: str, lat: str = "lat", lon: str = "long") -> DataFrame:
