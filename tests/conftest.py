@@ -34,6 +34,4 @@ def sf_mid():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    path = os.path.join(data_root(), "..", "odd") if not os.path.isdir(os.path.join(data_root(), "odd")) \
-        else os.path.join(data_root(), "odd")
-    return os.path.normpath(path)
+    return os.path.join(data_root(), "odd")
