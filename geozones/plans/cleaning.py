@@ -230,7 +230,7 @@ def area_clean_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         "area_id", F.col("n_kept").cast("long"), (F.col("n_candidates") - F.col("n_kept")).cast("long").alias("n_outside"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 #
 # The same rules stated as plain SQL over the ``photo_records`` table (DuckDB
 # dialect); the tests compare each job with its statement.

@@ -35,6 +35,6 @@ def csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_csv_typed(spark, current_csv(spark, root), CLEAN_SCHEMA)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- result SQL (DuckDB dialect)
 
 CSV_ROUND_TRIP_SQL = CLEAN_PHOTOS_SQL

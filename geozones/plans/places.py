@@ -240,7 +240,7 @@ def layer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- result SQL (DuckDB dialect)
 
 
 

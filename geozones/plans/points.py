@@ -55,7 +55,7 @@ def distinct_positions(spark: SparkSession, base_dir: str) -> DataFrame:
                                           F.min("point_id").alias("min_point_id"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- result SQL (DuckDB dialect)
 
 _REASON_SQL = """CASE
   WHEN latitude IS NULL OR lng IS NULL OR isnan(latitude) OR isnan(lng) THEN 'missing'

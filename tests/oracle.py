@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over the Parquet tables of a folder and compares
+"""Runs result SQL in DuckDB over the Parquet tables of a folder and compares
 a Spark result with it: same columns, same types family, same multiset of rows."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Named jobs against their reference SQL in DuckDB over the smallest tables."""
+"""Named jobs against their result SQL in DuckDB over the smallest tables."""
 
 import pytest
 
