@@ -312,3 +312,27 @@ SELECT CAST(count(*) AS BIGINT) AS rows_read,
        CAST((SELECT count(*) FROM clean WHERE row_seq IN (SELECT min(row_seq) FROM clean GROUP BY id)
              AND lat IS NOT NULL AND long IS NOT NULL) AS BIGINT) AS drawn
 FROM clean"""
+
+
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    h = (f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+         f"* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)")
+    return f"(2 * 6371.0 * asin(sqrt(CASE WHEN ({h}) > 1.0 THEN 1.0 ELSE ({h}) END)))"
+
+
+CLEAN_CTE = _CLEAN
+
+DISTANCE_FROM_CENTER_SQL = f"""{_CLEAN}
+SELECT row_seq, {_haversine_sql('lat', 'long', '45.75', '4.85')} AS distance_km FROM clean"""
+
+NEAREST_AREA_CENTER_SQL = f"""{_CLEAN},
+dist AS (SELECT c.row_seq, a.area_id, {_haversine_sql('c.lat', 'c.long', 'a.center_lat', 'a.center_lon')} AS km
+         FROM clean c CROSS JOIN study_areas a WHERE a.center_lat IS NOT NULL AND a.center_lon IS NOT NULL)
+SELECT row_seq, area_id, km AS distance_km FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_seq ORDER BY km, area_id) AS rn FROM dist) WHERE rn = 1"""
+
+UNIT_VECTORS_SQL = f"""{_CLEAN},
+v AS (SELECT row_seq, cos(radians(lat)) * cos(radians(long)) AS x, cos(radians(lat)) * sin(radians(long)) AS y,
+             sin(radians(lat)) AS z FROM clean)
+SELECT row_seq, x, y, z, degrees(asin(z / sqrt(x * x + y * y + z * z))) AS back_lat, degrees(atan2(y, x)) AS back_long
+FROM v"""

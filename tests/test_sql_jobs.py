@@ -2,7 +2,7 @@
 
 import pytest
 
-from geozones.plans import cleaning, exports, places, points
+from geozones.plans import cleaning, exports, places, points, proximity
 from geozones.streaming import cleaner
 from tests.oracle import compare, duck
 
@@ -18,6 +18,11 @@ JOBS = {
     "duplicate_copy_histogram": (cleaning.duplicate_copy_histogram, cleaning.DUPLICATE_COPY_HISTOGRAM_SQL),
     "late_arrival_counts": (cleaning.late_arrival_counts, cleaning.LATE_ARRIVAL_COUNTS_SQL),
     "area_clean_counts": (cleaning.area_clean_counts, cleaning.AREA_CLEAN_COUNTS_SQL),
+    "distance_from_center": (places.distance_from_center, places.DISTANCE_FROM_CENTER_SQL),
+    "nearest_area_center": (places.nearest_area_center, places.NEAREST_AREA_CENTER_SQL),
+    "unit_vectors": (places.unit_vectors, places.UNIT_VECTORS_SQL),
+    "mean_center": (places.mean_center, places.MEAN_CENTER_SQL),
+    "neighbour_counts": (proximity.neighbour_counts, proximity.NEIGHBOUR_COUNTS_SQL),
     "photos_per_area": (places.photos_per_area, places.PHOTOS_PER_AREA_SQL),
     "owner_activity": (places.owner_activity, places.OWNER_ACTIVITY_SQL),
     "top_owners": (places.top_owners, places.TOP_OWNERS_SQL),
