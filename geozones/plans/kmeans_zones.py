@@ -70,7 +70,7 @@ def cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
         "cluster_label")
 
 
-def elbow_curve(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 20, parallel: int = 4) -> DataFrame:
+def elbow_curve(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 20, parallel: int = 8) -> DataFrame:
     """Inertia of a converged fit for each k. Fits are independent, so several run
     at once from driver threads over the same cached points."""
     points = kept_points(spark, base_dir).select(*FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
