@@ -63,6 +63,19 @@ def current_table(spark: SparkSession, root: str, name: str) -> DataFrame | None
     return None if day is None else spark.read.parquet(_path(root, name, _version(day)))
 
 
+def _day_start(day: dt.date):
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
+def received_between(after_day: dt.date | None, through_day: dt.date):
+    """Lines received after ``after_day`` through ``through_day`` (whole calendar days),
+    as plain range predicates on ``received_at`` so they reach the Parquet scan."""
+    cond = F.col("received_at") < _day_start(through_day + dt.timedelta(days=1))
+    if after_day is not None:
+        cond = cond & (F.col("received_at") >= _day_start(after_day + dt.timedelta(days=1)))
+    return cond
+
+
 def run_incremental(spark: SparkSession, raw: DataFrame, root: str, through_day: dt.date,
                     rules: CleaningRules = CleaningRules()) -> bool:
     """Merges the lines received after the last finished day through ``through_day``.
@@ -74,11 +87,7 @@ def run_incremental(spark: SparkSession, raw: DataFrame, root: str, through_day:
         return False
     norm = normalize(raw)
     require_columns(norm)
-    day = F.to_date("received_at")
-    window = day <= F.lit(through_day)
-    if last is not None:
-        window = window & (day > F.lit(last))
-    batch = norm.where(window).withColumn("_k", id_key(F.col("id")))
+    batch = norm.where(received_between(last, through_day)).withColumn("_k", id_key(F.col("id")))
     data_cols = [c for c in batch.columns if c != "_k"]
     candidates = batch.groupBy("_k").agg(F.min_by(F.struct(*data_cols), "row_seq").alias("_row"))
     previous = current_table(spark, root, "decisions")

@@ -82,3 +82,12 @@ def test_incremental_equals_one_pass_whatever_the_batches(spark):
         assert got == want
         counts = incremental.current_table(spark, root, "counts").agg(F.sum("n_rows")).collect()[0][0]
         assert counts == len(rows)
+
+
+def test_incremental_day_range_reaches_the_scan(spark, sf_small):
+    from geozones.sources.tables import photo_records
+
+    raw = photo_records(spark, sf_small)
+    q = raw.where(incremental.received_between(dt.date(2015, 1, 1), dt.date(2015, 1, 31)))
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(received_at" in plan and "GreaterThanOrEqual(received_at" in plan
