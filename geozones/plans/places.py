@@ -336,3 +336,19 @@ v AS (SELECT row_seq, cos(radians(lat)) * cos(radians(long)) AS x, cos(radians(l
              sin(radians(lat)) AS z FROM clean)
 SELECT row_seq, x, y, z, degrees(asin(z / sqrt(x * x + y * y + z * z))) AS back_lat, degrees(atan2(y, x)) AS back_long
 FROM v"""
+
+# Per zoom, straight from the Web Mercator formulas (the job rolls the deepest
+# zoom up instead; scaling by powers of two is exact, so both give the same cells).
+MARKER_CELLS_SQL = f"""{_CLEAN},
+mk AS (SELECT * FROM clean WHERE row_seq IN (SELECT min(row_seq) FROM clean GROUP BY id)
+       AND lat IS NOT NULL AND long IS NOT NULL),
+z AS (SELECT range AS zoom FROM range(10, 19)),
+c AS (SELECT z.zoom,
+        CAST(floor((mk.long + 180.0) / 360.0 * (256.0 * pow(2.0, z.zoom)) / 80) AS BIGINT) AS cell_x,
+        CAST(floor((1.0 - ln(tan(radians(mk.lat)) + 1.0 / cos(radians(mk.lat))) / pi()) / 2.0
+                   * (256.0 * pow(2.0, z.zoom)) / 80) AS BIGINT) AS cell_y,
+        mk.lat, mk.long
+      FROM mk CROSS JOIN z)
+SELECT CAST(zoom AS INTEGER) AS zoom, cell_x, cell_y, CAST(count(*) AS BIGINT) AS n_markers,
+       avg(lat) AS mean_lat, avg(long) AS mean_long
+FROM c GROUP BY 1, 2, 3"""
