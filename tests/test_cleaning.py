@@ -99,3 +99,11 @@ def test_no_python_udf_in_cleaning(spark):
     df = spark.createDataFrame([line(1, "a")], SCHEMA)
     plan = clean_frame(df)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_exports_without_ids_keep_the_first_of_equal_lines(spark):
+    rows = [line(5, "a"), line(2, "a"), line(7, "b"), line(9, "a", lat="45.76")]
+    df = spark.createDataFrame(rows, SCHEMA).drop("id")
+    got = {r["row_seq"]: r["reason"] for r in tag_lines(df, CleaningRules(key=None)).collect()}
+    # Lines 5 and 2 are equal in every data column; 7 equals them too once the id is gone.
+    assert got == {2: "kept", 5: "duplicate", 7: "duplicate", 9: "kept"}
