@@ -26,6 +26,8 @@ CSV_OPTIONS = {
 
 READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 del READ_OPTIONS["lineSep"]
+# On read, empty fields (quoted or not) are null: an empty string is a missing value.
+del READ_OPTIONS["emptyValue"]
 
 
 def write_csv(df: DataFrame, path: str) -> None:
