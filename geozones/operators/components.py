@@ -3,25 +3,23 @@
 Each round, every node takes the smallest label among itself and its
 neighbours, then jumps to the label of its label (pointer jumping), which
 halves chain lengths and keeps the round count near logarithmic in the
-component diameter rather than linear. Labels stay cached between rounds and
-are checkpointed every few rounds, so the plan stays short and a lost
-executor recomputes a few rounds, not the whole history. Only a count of changed labels reaches the driver.
+component diameter rather than linear. Labels are checkpointed every round, so
+plans stay short, nothing stays cached and a lost executor costs one round.
+Nodes with very many neighbours and labels that very many nodes share are
+spread over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geozones.operators.lookups import lookup_join
 from geozones.session import checkpoint_root
 
-# Rounds between lineage cuts of the label table; the rounds between stay cached.
-_CHECKPOINT_EVERY = 3
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "node",
-                         src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+                         src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` where component is the smallest node id in the node's component.
 
     ``nodes`` holds every node (isolated ones included) in ``node_col``;
@@ -30,27 +28,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "no
     checkpoint_root(nodes.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(F.col("a") != F.col("b"))
-    both = both.distinct().persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    labels = nodes.select(F.col(node_col).alias("node")).distinct().withColumn("label", F.col("node")) \
-        .persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        neighbour_min = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("nl"))
-        step = labels.join(neighbour_min.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jumped = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
-            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
-            .alias("label"))
-        new = jumped.persist(StorageLevel.MEMORY_AND_DISK)
-        if round_no % _CHECKPOINT_EVERY == 0:
-            new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")) \
-            .limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    both.unpersist()
-    return labels.withColumnRenamed("node", node_col).withColumnRenamed("label", "component")
+    both = both.distinct().checkpoint()
+    labels = nodes.select(F.col(node_col).alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    while True:
+        nearby = lookup_join(both, labels.withColumnRenamed("node", "b"), ["b"], "a").groupBy("a").agg(
+            F.min("label").alias("nearest"))
+        step = labels.join(nearby.withColumnRenamed("a", "node"), "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nearest", "label")).alias("label"))
+        step = step.checkpoint()
+        if step.where(F.col("label") != F.col("old")).isEmpty():
+            return labels.withColumnRenamed("node", node_col).withColumnRenamed("label", "component")
+        jumps = step.select("label").distinct().join(
+            step.select(F.col("node").alias("label"), F.col("label").alias("next")), "label") \
+            .where(F.col("next") != F.col("label"))
+        labels = lookup_join(step.select("node", "label"), jumps, ["label"], "node", "left").select(
+            "node", F.coalesce("next", "label").alias("label")).checkpoint()
