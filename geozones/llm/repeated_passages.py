@@ -29,8 +29,9 @@ from geozones.sources.tables import read_table
 
 WINDOW = 35
 ANCHOR = 16
-# Most stretches of text in one subtree; with more, the prefix grows.
-SUBTREE_STRETCHES = 5_000
+# Most stretches of text in one subtree; with more, the prefix grows. A stretch holds about ten suffixes,
+# so the largest subtree takes about 100 MB.
+SUBTREE_STRETCHES = 20_000
 
 _PLACE_BITS = np.uint64(26)
 
