@@ -24,7 +24,7 @@ from geozones.functions.dates import date_from_parts
 from geozones.functions.missing import null_tokens_all
 from geozones.functions.numbers import parse_decimal
 from geozones.operators.dedup import FIRST_FLAG, first_of_equal_rows, flag_first_rows
-from geozones.operators.schema import DROPPED_TIME_COLUMNS, require_columns, trim_headers
+from geozones.operators.schema import dropped_columns, require_columns, trim_headers
 
 # Removal reasons in rule order, then the survivors' label; step numbers count from 1.
 REASONS = ("duplicate", "date_parse", "taken_bounds", "upload_bounds", "chronology", "outside_area", "kept")
@@ -136,9 +136,9 @@ def tag_rules(flagged: DataFrame, is_dup: Column, rules: CleaningRules = Cleanin
 
 def kept_rows(tagged: DataFrame) -> DataFrame:
     """The clean table from a tagged frame: kept lines, numeric coordinates, time parts dropped."""
-    cols = [c for c in tagged.columns if c not in ("taken_date", "upload_date", "lat_value", "long_value",
-                                                   "reason", "lat", "long", "received_at")
-            and c not in DROPPED_TIME_COLUMNS and not c.startswith("Unnamed:") and not c.startswith("_c")]
+    left_out = {"taken_date", "upload_date", "lat_value", "long_value", "reason", "lat", "long", "received_at",
+                *dropped_columns(tagged.columns)}
+    cols = [c for c in tagged.columns if c not in left_out]
     kept = tagged.where(F.col("reason") == "kept")
     return kept.select(*cols, F.col("lat_value").alias("lat"), F.col("long_value").alias("long"))
 
@@ -157,8 +157,9 @@ def clean_frame_from_tagged(tagged: DataFrame) -> DataFrame:
 
 
 def rejected_rows(tagged: DataFrame) -> DataFrame:
-    """The quarantine: every removed line's ``row_seq``, ``id`` and ``reason``."""
-    return tagged.where(F.col("reason") != "kept").select("row_seq", "id", "reason")
+    """The quarantine: every removed line's ``row_seq``, ``id`` if the export has one, and ``reason``."""
+    return tagged.where(F.col("reason") != "kept").select(
+        *[c for c in ("row_seq", "id", "reason") if c in tagged.columns])
 
 
 def reason_table(spark: SparkSession) -> DataFrame:

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 # Largest number of centres inlined into a projection when labelling points.
 MAX_CENTERS = 4096
 
-# Centres closer than this between two rounds count as unchanged.
-CENTER_TOLERANCE = 1e-13
+# Centres closer than this between two rounds count as unchanged. It lies well above the rounding noise of
+# averages, whose order of summation differs between rounds.
+CENTER_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,8 @@ def fit_kmeans(points: DataFrame, features: list[str], k: int, seed: int = 42, m
     """A converged k-means solution of ``points`` on ``features`` (Euclidean).
 
     ``points`` should be persisted by the caller when it is expensive to
-    recompute; it is read once per round.
+    recompute; it is read once per round. A fit that has not converged within the
+    limits, or would leave a cluster empty, raises ``RuntimeError``.
     """
     features = list(features)
     centers = _mllib_centers(points, features, k, seed, max_iter)
@@ -111,6 +113,8 @@ def fit_kmeans(points: DataFrame, features: list[str], k: int, seed: int = 42, m
         centers = new_centers
         if moved <= CENTER_TOLERANCE:
             break
+    else:
+        raise RuntimeError(f"k-means did not converge within {max_iter} rounds and {max_polish} more; raise the limits")
     return KMeansResult(tuple(features), tuple(tuple(c) for c in centers), tuple(sizes), rounds)
 
 

@@ -16,7 +16,7 @@ from geozones.functions.missing import null_tokens_all
 from geozones.functions.numbers import parse_decimal
 from geozones.operators import cleaning as C
 from geozones.operators.dedup import first_of_equal_rows, first_rows
-from geozones.operators.schema import DROPPED_TIME_COLUMNS, presence_frame, require_columns
+from geozones.operators.schema import DROPPED_TIME_COLUMNS, dropped_columns, presence_frame, require_columns
 from geozones.session import job_folder
 from geozones.sources.files import write_text_file
 from geozones.sources.tables import photo_records
@@ -89,13 +89,14 @@ def report_lines(tagged: DataFrame, raw_columns: list[str]) -> DataFrame:
     counts = tagged.groupBy().agg(*[
         F.count_if(F.col("reason") == r).alias(r) for r in C.REASONS
     ], F.count(F.lit(1)).alias("initial"))
-    removed = [c for c in DROPPED_TIME_COLUMNS if c in {x.strip() for x in raw_columns}]
-    removed += [c.strip() for c in raw_columns if c.strip().startswith("Unnamed:")]
+    names = [c.strip() for c in raw_columns]
+    removed = dropped_columns(names)
+    compared = "id" if "id" in names else "full row"
     removed_text = ", ".join(removed) if removed else "None (columns not found)"
     pct = F.bround(F.try_divide(100.0 * (F.col("initial") - F.col("kept")), F.col("initial").cast("double")), 2)
     pct_text = F.coalesce(F.format_string("%.2f", pct), F.lit("n/a"))
     texts = [
-        F.concat(F.lit("Duplicates removed (id): "), F.col("duplicate").cast("string")),
+        F.concat(F.lit(f"Duplicates removed ({compared}): "), F.col("duplicate").cast("string")),
         F.concat(F.lit("Rows removed (date parsing error): "), F.col("date_parse").cast("string")),
         F.concat(F.lit("Rows removed (taken date out of bounds [1900-now]): "), F.col("taken_bounds").cast("string")),
         F.concat(F.lit("Rows removed (upload date out of bounds [1900-now]): "), F.col("upload_bounds").cast("string")),

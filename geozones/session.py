@@ -1,5 +1,4 @@
-"""Session helpers: a local session for scripts and tests, a shared work folder,
-and size-checked broadcasting."""
+"""Session helpers: a local session for scripts and tests, and a shared work folder."""
 
 from __future__ import annotations
 
@@ -7,8 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "geozones") -> SparkSession:
@@ -63,13 +61,3 @@ def job_folder(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a side whose row count was checked to be at most ``max_rows``.
-
-    The count runs one cheap job; beyond the bound the frame is returned
-    unhinted, so the planner falls back to a shuffled join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -17,41 +19,34 @@ class CoordinateColumnError(KeyError):
     """No usable coordinate column, or renaming would create two columns of one name."""
 
 
-def norm_name(name: str) -> str:
-    """Letters and digits of a column name, lower-cased."""
-    return "".join(ch.lower() for ch in str(name).strip() if ch.isalnum())
+def plain(name: str) -> str:
+    """A column name reduced to its lower-case letters and digits."""
+    return re.sub(r"[\W_]+", "", name).lower()
+
+
+def _best_column(columns: list[str], wanted: str, aliases: tuple[str, ...]) -> str | None:
+    """The column whose name fits best; of equally good ones the last."""
+    fits = [plain(wanted), *aliases]
+    ranked = [(-1 if name == wanted else fits.index(plain(name)), -place, name)
+              for place, name in enumerate(columns) if name == wanted or plain(name) in fits]
+    return min(ranked)[2] if ranked else None
 
 
 def resolve_coordinate_columns(columns: list[str], lat_col: str = "lat", lon_col: str = "long") -> tuple[str, str]:
     """The (latitude, longitude) column names of a table.
 
-    Each is found by its exact requested name, else by the requested name
-    normalised, else by the first alias present; when two columns normalise to
-    the same name the later one wins.
+    A name fits best as requested to the letter, then by its letters and digits
+    alone, then as one of the aliases in their order.
     """
-    mapping: dict[str, str] = {}
-    for c in columns:
-        mapping[norm_name(c)] = c
-
-    def pick(requested: str, aliases: tuple[str, ...]) -> str | None:
-        if requested in columns:
-            return requested
-        if norm_name(requested) in mapping:
-            return mapping[norm_name(requested)]
-        for a in aliases:
-            if a in mapping:
-                return mapping[a]
-        return None
-
-    lat, lon = pick(lat_col, LAT_ALIASES), pick(lon_col, LON_ALIASES)
-    if lat is None or lon is None:
+    found = _best_column(columns, lat_col, LAT_ALIASES), _best_column(columns, lon_col, LON_ALIASES)
+    if None in found:
         raise CoordinateColumnError(f"no latitude/longitude columns among {list(columns)}")
-    for chosen, target in ((lat, "lat"), (lon, "long")):
-        if chosen != target and target in columns:
-            raise CoordinateColumnError(f"renaming {chosen!r} to {target!r} would clash with an existing column")
-    if lat == lon:
-        raise CoordinateColumnError(f"column {lat!r} cannot be both latitude and longitude")
-    return lat, lon
+    if found[0] == found[1]:
+        raise CoordinateColumnError(f"column {found[0]!r} cannot be both latitude and longitude")
+    for column, new_name in zip(found, ("lat", "long")):
+        if new_name in set(columns) - {column}:
+            raise CoordinateColumnError(f"renaming {column!r} to {new_name!r} would clash with an existing column")
+    return found
 
 
 def with_standard_coordinates(df: DataFrame, lat_col: str = "lat", lon_col: str = "long") -> DataFrame:

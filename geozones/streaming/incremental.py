@@ -21,7 +21,6 @@ the one-pass cleaner's whatever the batch boundaries.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 
 from geozones.operators.cleaning import CleaningRules, clean_frame_from_tagged, normalize, reason_table, tag_rules
 from geozones.operators.schema import require_columns
+from geozones.sources.files import path_exists
 from geozones.streaming.cleaner import id_key
 
 
@@ -36,21 +36,12 @@ def _path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def _exists(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.isdir(local) if "://" not in local else True
-
-
 def last_finished_day(spark: SparkSession, root: str) -> dt.date | None:
     """The last day recorded as finished, or None before the first run."""
     path = _path(root, "progress")
-    if not _exists(path):
-        return None
-    try:
-        row = spark.read.parquet(path).agg(F.max("day").alias("d")).collect()[0]
-    except Exception:  # no finished run yet
+    if not path_exists(spark, path):
         return None
-    return row["d"]
+    return spark.read.schema("day date").parquet(path).agg(F.max("day")).first()[0]
 
 
 def _version(day: dt.date) -> str:

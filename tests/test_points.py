@@ -5,14 +5,14 @@ import pytest
 from geozones.sources.points import (
     CoordinateColumnError,
     load_points,
-    norm_name,
+    plain,
     point_reason,
     resolve_coordinate_columns,
 )
 
 
 def test_names_normalise_to_letters_and_digits():
-    assert norm_name(" GPS_Lat ") == "gpslat"
+    assert plain(" GPS_Lat ") == "gpslat"
 
 
 @pytest.mark.parametrize("columns,want", [
