@@ -77,10 +77,11 @@ def _telling_terms(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return (toxic + clean >= MIN_DOCUMENTS) & (gap > 2 * error)
 
 
-def fit(sample: DataFrame, passes: int = 8, batch: int = 128, rate: float = 0.05, decay: float = 1e-4,
+def fit(sample: DataFrame, updates: int = 900, batch: int = 128, rate: float = 0.05, decay: float = 1e-4,
         seed: int = 7) -> FactorizationMachine:
     """Fits on ``(text, label)`` rows, whose number must be bounded, by AdaGrad on the logistic loss.
 
+    A small sample is passed more often, so that ``updates`` batches are learned from in any case.
     Without rows of both labels, every text scores the share of ones (0 without rows).
     """
     rows = sample.select("text", "label").mapInArrow(_collectable, "terms binary, label double").toArrow()
@@ -99,7 +100,7 @@ def fit(sample: DataFrame, passes: int = 8, batch: int = 128, rate: float = 0.05
     machine.factors[telling] = random.normal(0, 0.01, (int(telling.sum()), FACTORS))
     balance = (1 - share) / share  # both labels weigh the same in total
     seen_w, seen_v = np.full(size, 1e-2), np.full((size, FACTORS), 1e-2)
-    for _ in range(passes):
+    for _ in range(-(-updates * batch // len(order))):
         random.shuffle(order)
         for first in range(0, len(order), batch):
             own = order[first:first + batch]

@@ -1,5 +1,7 @@
 """The classifiers on documents they did not learn from."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from geozones.llm import quality_classifier, toxicity
@@ -16,7 +18,9 @@ def test_quality_of_held_out_documents(spark, sf_mid):
 
 
 def test_toxicity_of_held_out_documents(spark, sf_mid):
-    assert accuracy(spark, toxicity.documents_by_toxicity(spark, sf_mid), sf_mid, "toxic") >= 0.9
+    # Smaller tables have too few toxic documents to learn their words from.
+    sf_large = os.path.join(os.path.dirname(sf_mid), "sf0.1")
+    assert accuracy(spark, toxicity.documents_by_toxicity(spark, sf_large), sf_large, "toxic") >= 0.95
 
 
 def test_learning_needs_both_labels(spark):
