@@ -107,15 +107,20 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _star_pairs(entries: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """In each bucket that holds several groups, one document paired with those outside its group."""
+    """In each bucket that holds several groups, a few documents paired with those outside their groups.
+
+    The first turn takes the least document; later ones take others, twice as many each time.
+    """
     placed = entries.join(groups, "doc")
-    order = F.xxhash64("doc", "bucket", F.lit(turn)) if turn else F.col("doc")
-    centers = placed.groupBy("bucket").agg(
-        F.min_by("doc", order).alias("center"), F.min_by("component", order).alias("center_component"),
-        F.min("component").alias("least"), F.max("component").alias("greatest")) \
-        .where(F.col("least") != F.col("greatest")).select("bucket", "center", "center_component")
-    return lookup_join(placed, centers, ["bucket"], "doc").where(F.col("component") != F.col("center_component")) \
-        .select(F.least("center", "doc").alias("a"), F.greatest("center", "doc").alias("b")).distinct()
+    stars = range(2 ** min(turn, 4) - 1, 2 ** min(turn + 1, 5) - 1)
+    orders = [F.xxhash64("doc", "bucket", F.lit(turn), F.lit(star)) if turn else F.col("doc") for star in stars]
+    picked = [F.struct(F.min_by("doc", o).alias("center"), F.min_by("component", o).alias("of")) for o in orders]
+    centers = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("greatest"),
+                                           F.array(*picked).alias("centers")) \
+        .where(F.col("least") != F.col("greatest")).select("bucket", F.array_distinct("centers").alias("centers"))
+    return lookup_join(placed, centers, ["bucket"], "doc") \
+        .select("doc", F.explode(F.filter("centers", lambda c: c["of"] != F.col("component"))).alias("c")) \
+        .select(F.least("c.center", "doc").alias("a"), F.greatest("c.center", "doc").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
