@@ -96,31 +96,45 @@ def _confirm(batches, percent):
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` that are similar enough, by their whole sets."""
+    """``(of_a, of_b)``: groups joined by those of the ``pairs`` that are similar enough, by their whole sets."""
     kind = pairs.schema["a"].dataType.simpleString()
     one = sets.select(F.col("doc").alias("a"), F.col("n_shingles").alias("n_a"), F.col("shingles").alias("one"))
     two = sets.select(F.col("doc").alias("b"), F.col("n_shingles").alias("n_b"), F.col("shingles").alias("two"))
     return pairs.join(two, "b").join(one, "a") \
         .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) \
-        .select("a", "b", "one", "two") \
-        .mapInArrow(lambda batches: _confirm(batches, percent), f"a {kind}, b {kind}")
+        .select("of_a", "of_b", "one", "two") \
+        .mapInArrow(lambda batches: _confirm(batches, percent), f"of_a {kind}, of_b {kind}")
 
 
 def _star_pairs(entries: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     """In each bucket that holds several groups, a few documents paired with those outside their groups.
 
+    Pairs are ``(a, of_a, b, of_b)``: two documents and their groups.
+
     The first turn takes the least document; later ones take others, twice as many each time.
     """
     placed = entries.join(groups, "doc")
     stars = range(2 ** min(turn, 4) - 1, 2 ** min(turn + 1, 5) - 1)
     orders = [F.xxhash64("doc", "bucket", F.lit(turn), F.lit(star)) if turn else F.col("doc") for star in stars]
-    picked = [F.struct(F.min_by("doc", o).alias("center"), F.min_by("component", o).alias("of")) for o in orders]
+    picked = [F.struct(F.min_by("doc", o).alias("doc"), F.min_by("component", o).alias("of")) for o in orders]
     centers = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("greatest"),
                                            F.array(*picked).alias("centers")) \
         .where(F.col("least") != F.col("greatest")).select("bucket", F.array_distinct("centers").alias("centers"))
-    return lookup_join(placed, centers, ["bucket"], "doc") \
-        .select("doc", F.explode(F.filter("centers", lambda c: c["of"] != F.col("component"))).alias("c")) \
-        .select(F.least("c.center", "doc").alias("a"), F.greatest("c.center", "doc").alias("b")).distinct()
+    pairs = lookup_join(placed, centers, ["bucket"], "doc") \
+        .select("doc", "component", F.explode(F.filter("centers", lambda c: c["of"] != F.col("component"))).alias("c"))
+    first = F.col("doc") < F.col("c.doc")
+    return pairs.select(F.least("doc", "c.doc").alias("a"),
+                        F.when(first, F.col("component")).otherwise(F.col("c.of")).alias("of_a"),
+                        F.greatest("doc", "c.doc").alias("b"),
+                        F.when(first, F.col("c.of")).otherwise(F.col("component")).alias("of_b")).distinct()
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after joining those that ``links`` connect; only linked groups take part in the search."""
+    ends = links.select(F.explode(F.array("of_a", "of_b")).alias("component"))
+    joined = connected_components(ends, links, "component", "of_a", "of_b").toDF("component", "merged")
+    return written(lookup_join(groups, joined, ["component"], "doc", "left")
+                   .select("doc", F.coalesce("merged", "component").alias("component")), "groups")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -150,13 +164,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     alone = entries.select("doc").distinct()
     sets = written(rows.join(alone, "doc", "left_semi").mapInArrow(_full_sets, f"doc {kind}, shingles binary")
                    .withColumn("n_shingles", F.octet_length("shingles") / 8), "shingle-sets")
-    groups, links, turn = sets.select("doc", F.col("doc").alias("component")), None, 0
+    groups, turn = sets.select("doc", F.col("doc").alias("component")), 0
     while True:
-        new = written(_links(_star_pairs(entries, groups, turn), sets, min_percent), "links")
-        if new.isEmpty():
+        links = written(_links(_star_pairs(entries, groups, turn), sets, min_percent).distinct(), "links")
+        if links.isEmpty():
             break
-        links = new if links is None else links.unionByName(new)
-        groups = connected_components(sets.select("doc"), links, "doc", "a", "b")
+        groups = _merged(groups, links)
         turn += 1
     # A group's least member may be known by the first of its copies only, which is the least of them.
     found = lookup_join(members.select("doc", "n_shingles", "first"),
