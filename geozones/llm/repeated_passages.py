@@ -118,35 +118,44 @@ def deep_suffixes(stretches: list[bytes]) -> list[tuple[int, int]]:
 
 
 def _subtrees(batches):
-    """Repeated windows of each prefix's group; rows arrive sorted by prefix."""
+    """Places of the repeated windows in each different stretch; rows arrive sorted by prefix."""
     def grown(group: list[tuple]):
-        return [(group[i][1], group[i][2] + k) for i, k in deep_suffixes([g[3] for g in group])] \
-            if len(group) > 1 or group and group[0][3].count(b" ") >= WINDOW else []
+        places: dict[int, set[int]] = {}
+        if len(group) > 1 or group[0][3].count(b" ") >= WINDOW:
+            for i, k in deep_suffixes([g[3] for g in group]):
+                places.setdefault(i, set()).add(k)
+        for i, (_, _, copies, stretch) in enumerate(group):
+            if copies > 1:
+                places[i] = set(range(stretch.count(b" ") + 2 - WINDOW))
+        return [(*group[i][:2], sorted(at)) for i, at in places.items()]
+
+    def rows_of(found: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.binary(), pa.list_(pa.int32()))
+        return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)],
+                                          ["prefix", "key", "places"])
 
     group: list[tuple] = []
-    kind = None
     for batch in batches:
-        kind, found = batch.schema.field(1).type, []
+        found = []
         for row in zip(*(c.to_pylist() for c in batch.columns)):
             if group and row[0] != group[0][0]:
                 found += grown(group)
                 group = []
             group.append(row)
-        yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], kind),
-                                          pa.array([f[1] for f in found], pa.int32())], ["doc", "start"])
-    if found := grown(group):
-        yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], kind),
-                                          pa.array([f[1] for f in found], pa.int32())], ["doc", "start"])
+        yield rows_of(found)
+    if group:
+        yield rows_of(grown(group))
 
 
 def _windows(batches):
     for batch in batches:
-        rows = [(k, first + i, hashlib.blake2b(suffix, digest_size=16).digest())
-                for k, (first, stretch) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()))
-                for i, suffix in enumerate(window_suffixes(stretch))]
-        of, start, node = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(node, pa.binary()), batch.column(1).take(pa.array(of, pa.int64())),
-                                          pa.array(start, pa.int32())], ["node", "doc", "start"])
+        rows = [(i, place, hashlib.blake2b(suffix, digest_size=16).digest())
+                for i, stretch in enumerate(batch.column(3).to_pylist())
+                for place, suffix in enumerate(window_suffixes(stretch))]
+        of, place, node = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([
+            *(batch.column(i).take(pa.array(of, pa.int64())) for i in range(3)), pa.array(place, pa.int32()),
+            pa.array(node, pa.binary())], ["prefix", "key", "copies", "place", "node"])
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -165,20 +174,29 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     suspects = written(rows.join(shared.groupBy("doc").agg(F.collect_set("prefix").alias("shared")), "doc"), "suspects")
     stretches = written(suspects.select("doc", "text", "shared").mapInArrow(
         _stretches, f"prefix bigint, doc {kind}, first int, stretch binary"), "stretches")
-    sizes = stretches.groupBy("prefix").count()
+    # Equal stretches are one from here on, so a passage copied everywhere costs no more than one copied once.
+    key = F.unhex(F.md5("stretch"))
+    texts = written(stretches.groupBy("prefix", "stretch").agg(F.count("*").alias("copies"))
+                    .select("prefix", key.alias("key"), "copies", "stretch"), "different-stretches")
+    sizes = texts.groupBy("prefix").count()
     large = written(sizes.where(F.col("count") > SUBTREE_STRETCHES).select("prefix", F.lit(True).alias("large")),
                     "large-prefixes")
     if large.isEmpty():
-        small, found = stretches, None
+        small, found = texts, None
     else:
-        split = lookup_join(stretches, large, ["prefix"], "doc", "left").select(*stretches.columns, "large")
+        split = lookup_join(texts, large, ["prefix"], "key", "left").select(*texts.columns, "large")
         small = split.where(F.col("large").isNull()).drop("large")
-        windows = split.where(F.col("large")).drop("large").mapInArrow(_windows, f"node binary, doc {kind}, start int")
-        deep = windows.groupBy("node").count().where(F.col("count") > 1).select("node")
-        found = lookup_join(windows, deep, ["node"], "doc").select("doc", "start")
-    subtrees = small.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(_subtrees, f"doc {kind}, start int")
+        windows = split.where(F.col("large")).drop("large").mapInArrow(
+            _windows, "prefix bigint, key binary, copies bigint, place int, node binary")
+        deep = windows.groupBy("node").agg(F.sum("copies").alias("ends")).where(F.col("ends") > 1).select("node")
+        found = lookup_join(windows, deep, ["node"], "key").groupBy("prefix", "key") \
+            .agg(F.collect_list("place").alias("places"))
+    subtrees = small.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(
+        _subtrees, "prefix bigint, key binary, places array<int>")
     found = subtrees if found is None else subtrees.unionByName(found)
-    starts = found.groupBy("doc").agg(F.collect_list("start").alias("starts"))
+    starts = lookup_join(stretches.select("prefix", key.alias("key"), "doc", "first"), found, ["prefix", "key"], "doc") \
+        .select("doc", F.transform("places", lambda place: place + F.col("first")).alias("starts")) \
+        .groupBy("doc").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     return suspects.select("doc", "text").join(starts, "doc").withColumnRenamed("doc", id_col)
 
 
