@@ -118,44 +118,45 @@ def deep_suffixes(stretches: list[bytes]) -> list[tuple[int, int]]:
 
 
 def _subtrees(batches):
-    """Places of the repeated windows in each different stretch; rows arrive sorted by prefix."""
+    """Starts of repeated windows in the stretches without copies; rows arrive sorted by prefix.
+
+    Stretches with copies repeat as a whole, so here they only show what else repeats.
+    """
     def grown(group: list[tuple]):
         places: dict[int, set[int]] = {}
-        if len(group) > 1 or group[0][3].count(b" ") >= WINDOW:
-            for i, k in deep_suffixes([g[3] for g in group]):
-                places.setdefault(i, set()).add(k)
-        for i, (_, _, copies, stretch) in enumerate(group):
-            if copies > 1:
-                places[i] = set(range(stretch.count(b" ") + 2 - WINDOW))
-        return [(*group[i][:2], sorted(at)) for i, at in places.items()]
-
-    def rows_of(found: list[tuple]) -> pa.RecordBatch:
-        kinds = (pa.int64(), pa.binary(), pa.list_(pa.int32()))
-        return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)],
-                                          ["prefix", "key", "places"])
+        if len(group) > 1 or group[0][4].count(b" ") >= WINDOW:
+            for i, k in deep_suffixes([g[4] for g in group]):
+                places.setdefault(i, set()).add(group[i][3] + k)
+        return [(group[i][2], sorted(at)) for i, at in places.items() if group[i][1] == 1]
 
     group: list[tuple] = []
+    kind = None
     for batch in batches:
-        found = []
+        kind, found = batch.schema.field(2).type, []
         for row in zip(*(c.to_pylist() for c in batch.columns)):
             if group and row[0] != group[0][0]:
                 found += grown(group)
                 group = []
             group.append(row)
-        yield rows_of(found)
+        yield _starts(found, kind)
     if group:
-        yield rows_of(grown(group))
+        yield _starts(grown(group), kind)
+
+
+def _starts(found: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], kind),
+                                       pa.array([f[1] for f in found], pa.list_(pa.int32()))], ["doc", "starts"])
 
 
 def _windows(batches):
     for batch in batches:
-        rows = [(i, place, hashlib.blake2b(suffix, digest_size=16).digest())
-                for i, stretch in enumerate(batch.column(3).to_pylist())
+        rows = [(i, first + place, hashlib.blake2b(suffix, digest_size=16).digest())
+                for i, (first, stretch) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4).to_pylist()))
                 for place, suffix in enumerate(window_suffixes(stretch))]
-        of, place, node = zip(*rows) if rows else ((), (), ())
+        of, start, node = zip(*rows) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays([
-            *(batch.column(i).take(pa.array(of, pa.int64())) for i in range(3)), pa.array(place, pa.int32()),
-            pa.array(node, pa.binary())], ["prefix", "key", "copies", "place", "node"])
+            *(batch.column(i).take(pa.array(of, pa.int64())) for i in (1, 2)), pa.array(start, pa.int32()),
+            pa.array(node, pa.binary())], ["copies", "doc", "start", "node"])
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -175,28 +176,31 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     stretches = written(suspects.select("doc", "text", "shared").mapInArrow(
         _stretches, f"prefix bigint, doc {kind}, first int, stretch binary"), "stretches")
     # Equal stretches are one from here on, so a passage copied everywhere costs no more than one copied once.
-    key = F.unhex(F.md5("stretch"))
-    texts = written(stretches.groupBy("prefix", "stretch").agg(F.count("*").alias("copies"))
-                    .select("prefix", key.alias("key"), "copies", "stretch"), "different-stretches")
-    sizes = texts.groupBy("prefix").count()
-    large = written(sizes.where(F.col("count") > SUBTREE_STRETCHES).select("prefix", F.lit(True).alias("large")),
-                    "large-prefixes")
+    texts = written(stretches.groupBy("prefix", "stretch").agg(
+        F.count("*").alias("copies"), F.min("doc").alias("doc"), F.min("first").alias("first"))
+        .select("prefix", "copies", "doc", "first", "stretch"), "different-stretches")
+    large = written(texts.groupBy("prefix").count().where(F.col("count") > SUBTREE_STRETCHES)
+                    .select("prefix", F.lit(True).alias("large")), "large-prefixes")
     if large.isEmpty():
         small, found = texts, None
     else:
-        split = lookup_join(texts, large, ["prefix"], "key", "left").select(*texts.columns, "large")
+        split = lookup_join(texts, large, ["prefix"], "doc", "left").select(*texts.columns, "large")
         small = split.where(F.col("large").isNull()).drop("large")
         windows = split.where(F.col("large")).drop("large").mapInArrow(
-            _windows, "prefix bigint, key binary, copies bigint, place int, node binary")
+            _windows, f"copies bigint, doc {kind}, start int, node binary")
         deep = windows.groupBy("node").agg(F.sum("copies").alias("ends")).where(F.col("ends") > 1).select("node")
-        found = lookup_join(windows, deep, ["node"], "key").groupBy("prefix", "key") \
-            .agg(F.collect_list("place").alias("places"))
+        found = lookup_join(windows.where(F.col("copies") == 1), deep, ["node"], "doc") \
+            .select("doc", F.array("start").alias("starts"))
     subtrees = small.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(
-        _subtrees, "prefix bigint, key binary, places array<int>")
-    found = subtrees if found is None else subtrees.unionByName(found)
-    starts = lookup_join(stretches.select("prefix", key.alias("key"), "doc", "first"), found, ["prefix", "key"], "doc") \
-        .select("doc", F.transform("places", lambda place: place + F.col("first")).alias("starts")) \
-        .groupBy("doc").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        _subtrees, f"doc {kind}, starts array<int>")
+    # Every window of a stretch with copies is repeated.
+    key = F.unhex(F.md5("stretch"))
+    windows_in = F.size(F.split(F.col("stretch").cast("string"), " ")) - WINDOW
+    whole = lookup_join(stretches.select(key.alias("key"), "doc", "first", (F.col("first") + windows_in).alias("last")),
+                        texts.where(F.col("copies") > 1).select(key.alias("key")).distinct(), ["key"], "doc") \
+        .select("doc", F.sequence("first", "last").alias("starts"))
+    found = subtrees.unionByName(whole) if found is None else subtrees.unionByName(whole).unionByName(found)
+    starts = found.groupBy("doc").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     return suspects.select("doc", "text").join(starts, "doc").withColumnRenamed("doc", id_col)
 
 
