@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections import defaultdict
 
@@ -25,21 +26,25 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a Python worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000
 # Pieces of one length are numbered in separate groups of about this many.
 RANK_GROUP = 200_000
 
+# Marks that end a word. Word-level tokenizers part them from it, so a word is remembered once for all its endings.
+_END_MARKS = re.compile(rb"(?<=[A-Za-z0-9])([.,;:!?]+)(?=\s|\Z)")
+
 
 @functools.lru_cache(maxsize=1)
 def _tokenizer(definition: str):
+    """The tokenizer and the words whose ids are known, both kept for all tasks of a Python worker."""
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition)
+    return Tokenizer.from_str(definition), {}
 
 
 def _token_bytes(text: str | None, tokenizer, known: dict[bytes, bytes]) -> bytes:
     """Little-endian 32-bit ids. The tokenizer drops white space, so words can be encoded one by one."""
-    words = (text or "").encode("utf-8").split()
+    words = _END_MARKS.sub(rb" \1", (text or "").encode("utf-8")).split()
     new = {w for w in words if w not in known}
     if len(known) + len(new) > REMEMBERED_WORDS:
         known.clear()
@@ -51,7 +56,8 @@ def _token_bytes(text: str | None, tokenizer, known: dict[bytes, bytes]) -> byte
 
 
 def _pieces(batches, definition, tokens, end_id, with_ids):
-    tokenizer, known, end = _tokenizer(definition.value), {}, np.array([end_id], dtype="<u4").tobytes()
+    tokenizer, known = _tokenizer(definition.value)
+    end = np.array([end_id], dtype="<u4").tobytes()
     for batch in batches:
         rows: dict[str, list] = defaultdict(list)
         for k, text in enumerate(batch.column(1)):
