@@ -30,8 +30,10 @@ REMEMBERED_WORDS = 500_000
 # Pieces of one length are numbered in separate groups of about this many.
 RANK_GROUP = 200_000
 
-# Marks that end a word. Word-level tokenizers part them from it, so a word is remembered once for all its endings.
-_END_MARKS = re.compile(rb"(?<=[A-Za-z0-9])([.,;:!?]+)(?=\s|\Z)")
+# Marks between a Latin letter or digit and white space. Word-level tokenizers part them from the word, so a word is
+# remembered once for all its endings. Special tokens such as <|endoftext|> stay whole. İ is left out: its lower case
+# ends in a combining dot, which is a mark too.
+_END_MARKS = re.compile(r"[!-/:;=?@\[-`{}~](?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ɏ].)[!-/:;=?@\[-`{}~]*(?!\S)")
 
 
 @functools.lru_cache(maxsize=1)
@@ -43,14 +45,19 @@ def _tokenizer(definition: str):
 
 
 def _token_bytes(text: str | None, tokenizer, known: dict[bytes, bytes]) -> bytes:
-    """Little-endian 32-bit ids. The tokenizer drops white space, so words can be encoded one by one."""
-    words = _END_MARKS.sub(rb" \1", (text or "").encode("utf-8")).split()
-    new = {w for w in words if w not in known}
+    """Little-endian 32-bit ids. The tokenizer drops white space and case, so words can be encoded one by one."""
+    text = _END_MARKS.sub(r" \g<0>", text or "").encode("utf-8")
+    words = (text if b"<|" in text else text.lower()).split()
+    new = set(words).difference(known)
     if len(known) + len(new) > REMEMBERED_WORDS:
         known.clear()
         new = set(words)
+    model = tokenizer.model
     for word in new:
-        ids = tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
+        if word.isalpha() and word.islower():  # a-z alone: nothing to normalise or split
+            ids = [token.id for token in model.tokenize(word.decode("ascii"))]
+        else:
+            ids = tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
         known[word] = np.array(ids, dtype="<u4").tobytes()
     return b"".join(map(known.__getitem__, words))
 
@@ -86,8 +93,9 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Gives ``(id, piece, start, length, ids_crc32)`` and, if asked for, ``ids``.
     Null and empty texts are one piece that holds ``end_id`` alone. The
-    tokenizer must drop white space, as word-level ones do. Its file is read on
-    the driver; by default it is ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``.
+    tokenizer must drop white space and case and keep runs of letters whole, as
+    uncased word-level ones do. Its file is read on the driver; by default it is
+    ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     with open(path, encoding="utf-8") as file:

@@ -2,10 +2,12 @@
 
 import collections
 import hashlib
+import os
 import random
 import re
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from geozones.llm import (decontamination, line_dedup, near_duplicates, packing, personal_data, quality_rules,
@@ -101,6 +103,17 @@ def test_every_piece_is_packed_once_without_gaps(docs):
     assert len(sequences) <= 1.1 * sum(r["length"] for r in rows) / 100 + 1
 
 
+def test_words_encoded_one_by_one_give_the_ids_of_the_whole_text(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    parts = ["a", "B", "é", "É", "e\u0301", "İ", "Σ", "'s", "it's,", "$$$", ".", "…", "€", "<|endoftext|>", "<|ENDOFTEXT|>",
+             "|>", " ", "\n", "\u00a0", "\x1c", "1", "½", "_", "中", "\u0338", "=", "😀", "\u0958", "ﬁ"]
+    r = random.Random(9)
+    texts = ["".join(r.choices(parts, k=r.randint(1, 9))) for _ in range(5000)]
+    pieces = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), with_ids=True)
+    for row in pieces.collect():
+        assert row["ids"] == tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids + [packing.END_ID]
+
+
 def test_plans_use_the_counts_exactly():
     r = random.Random(3)
     for _ in range(200):
