@@ -8,6 +8,9 @@ documents proposes a star of m - 1 pairs instead of all pairs.
 A star misses a link between two documents that both differ from its centre. So
 buckets whose documents are still in different groups propose further stars
 around other centres, between groups only, until a round finds no new link.
+What the stars may have missed in buckets that still hold several groups, such
+as those of a shared template, is then searched exactly: two similar sets share
+one of their rarest shingles, and a template's shingles are not among these.
 """
 
 from __future__ import annotations
@@ -83,6 +86,15 @@ def _full_sets(batches):
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc", "shingles"])
 
 
+def _single_shingles(batches):
+    for batch in batches:
+        for row, shingles in enumerate(batch.column(2)):
+            shingles = pa.Array.from_buffers(pa.int64(), len(shingles.as_buffer()) // 8, [None, shingles.as_buffer()])
+            same = pa.array(np.full(len(shingles), row))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(same), batch.column(1).take(same), shingles],
+                                             ["doc", "component", "shingle"])
+
+
 def _confirm(batches, percent):
     for batch in batches:
         keep = []
@@ -129,6 +141,49 @@ def _star_pairs(entries: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
                         F.when(first, F.col("c.of")).otherwise(F.col("component")).alias("of_b")).distinct()
 
 
+def _rare_shingle_pairs(entries: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair that can be similar enough between groups that still meet in a bucket, as in ``_star_pairs``.
+
+    With the shingles of all sets in one order, rarest first, the first one that
+    two sets share has all others they share behind it. So it pairs them only if
+    enough shingles are left from there on in both.
+    """
+    kind = groups.schema["doc"].dataType.simpleString()
+    placed = entries.join(groups, "doc")
+    # The first star has compared both documents of a bucket of two.
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("greatest"),
+                                         F.count("*").alias("docs")) \
+        .where((F.col("least") != F.col("greatest")) & (F.col("docs") > 2)).select("bucket")
+    open_docs = lookup_join(placed, mixed, ["bucket"], "doc").select("doc", "component").distinct()
+    held = written(sets.join(open_docs, "doc").select("doc", "component", "shingles")
+                   .mapInArrow(_single_shingles, f"doc {kind}, component {kind}, shingle bigint"), "single-shingles")
+    # Shingles of one group only can't link it to another.
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("least"),
+                                         F.max("component").alias("greatest")) \
+        .where(F.col("least") != F.col("greatest")).select("shingle", "holders")
+    ordered = lookup_join(held, shared, ["shingle"], "doc").groupBy("doc", "component") \
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared")) \
+        .join(sets.select("doc", "n_shingles"), "doc")
+    starts = ordered.select("doc", "component", "n_shingles", F.size("shared").alias("n"),
+                            F.posexplode("shared").alias("at", "s")) \
+        .select("doc", "component", "n_shingles", "s.shingle", (F.col("n") - F.col("at")).alias("rest")) \
+        .where(100 * F.col("rest") >= percent * F.col("n_shingles"))
+    starts = written(starts, "rare-shingles")
+    # The smaller set of a pair needs more of its shingles in common than the larger one.
+    small = starts.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("n_shingles")) \
+        .select("shingle", *[F.col(c).alias(f"small_{c}") for c in ("doc", "component", "n_shingles", "rest")])
+    first = F.col("doc") < F.col("small_doc")
+    return lookup_join(starts, small, ["shingle"], "doc").where(
+        (F.col("component") != F.col("small_component"))
+        & (F.struct("small_n_shingles", "small_doc") < F.struct("n_shingles", "doc"))
+        & ((100 + percent) * F.least("rest", "small_rest")
+           >= percent * (F.col("n_shingles") + F.col("small_n_shingles")))) \
+        .select(F.least("doc", "small_doc").alias("a"),
+                F.when(first, F.col("component")).otherwise(F.col("small_component")).alias("of_a"),
+                F.greatest("doc", "small_doc").alias("b"),
+                F.when(first, F.col("small_component")).otherwise(F.col("component")).alias("of_b")).distinct()
+
+
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``groups`` after joining those that ``links`` connect; only linked groups take part in the search."""
     ends = links.select(F.explode(F.array("of_a", "of_b")).alias("component"))
@@ -171,6 +226,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             break
         groups = _merged(groups, links)
         turn += 1
+    rest = _rare_shingle_pairs(entries, groups, sets, min_percent)
+    links = written(_links(rest, sets, min_percent).distinct(), "links")
+    if not links.isEmpty():
+        groups = _merged(groups, links)
     # A group's least member may be known by the first of its copies only, which is the least of them.
     found = lookup_join(members.select("doc", "n_shingles", "first"),
                         groups.where(F.col("doc") != F.col("component")).withColumnRenamed("doc", "first"),

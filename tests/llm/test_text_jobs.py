@@ -44,7 +44,8 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+def near_duplicates_by_all_pairs(texts):
+    """The shingle set and the group of each text."""
     sets = {}
     for k, t in texts.items():
         w = WORDS.findall((t or "").translate({c: c + 32 for c in range(65, 91)}))
@@ -55,11 +56,31 @@ def test_near_duplicates_match_all_pairs(docs, texts):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {k: new if g == old else g for k, g in group.items()}
+    return sets, group
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
+    sets, group = near_duplicates_by_all_pairs(texts)
     found = by_id(near_duplicates.near_duplicate_groups(docs))
     assert {k: r["component_id"] for k, r in found.items()} == group
     assert {k: r["n_shingles"] for k, r in found.items()} == {k: len(s) for k, s in sets.items()}
 
 
+def test_near_duplicates_are_found_among_texts_of_one_template(spark):
+    template = " ".join(f"t{i}" for i in range(170))
+    texts = {}
+    for pair in range(700):
+        for k, side in ((2 * pair, "a"), (2 * pair + 1, "b")):
+            own = [f"p{pair}w{i}" for i in range(12)] + [f"p{pair}{side}{i}" for i in range(22)]
+            texts[k] = " ".join([template, *own])
+    # The texts of a pair are 0.80 similar and all others 0.71, so four texts stand for all.
+    group = {k: k - k % 2 for k in texts}
+    assert near_duplicates_by_all_pairs({k: texts[k] for k in range(4)})[1] == {k: group[k] for k in range(4)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = by_id(near_duplicates.near_duplicate_groups(docs))
+    assert {k: r["component_id"] for k, r in found.items()} == group
+
+
 @pytest.mark.parametrize("largest", [20_000, 1])  # with 1, every repeated prefix grows to the whole window
 def test_repeated_passages_match_counted_windows(docs, texts, monkeypatch, largest):
     monkeypatch.setattr(repeated_passages, "SUBTREE_STRETCHES", largest)
