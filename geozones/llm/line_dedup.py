@@ -9,7 +9,8 @@ from geozones.llm.host_lines import has_words, line_hash, lines_of, with_frequen
 from geozones.sources.tables import read_table
 
 MAX_RATIO = 0.1
-MIN_PAGES = 10
+# Two pages may share lines as edited copies of each other; from three on the share decides, on small hosts too.
+MIN_PAGES = 3
 
 
 def drop_boilerplate_lines(pages: DataFrame, host_col: str = "source", text_col: str = "text",

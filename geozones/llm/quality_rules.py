@@ -14,7 +14,7 @@ WINDOW = 8  # a power of two
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_LINE_SHARE = 0.1
-MIN_LINE_DOCUMENTS = 10
+MIN_LINE_DOCUMENTS = 3
 # A document with a smaller share of its words outside frequent lines is depleted.
 MIN_LEFT_PERCENT = 30
 
@@ -83,8 +83,8 @@ def apply_quality_rules(docs: DataFrame, host_col: str = "source", text_col: str
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in 8-word windows
     that the text repeats. Beyond that, lines that over a tenth of the host's
-    different documents share are taken off, and a document left with under
-    30 % of its words is rejected too. Null texts have no words, so they fail.
+    different documents, and at least three, share are taken off, and a document
+    left with under 30 % of its words is rejected too. Null texts have no words, so they fail.
     """
     found = text_measures(with_frequent_lines(docs, host_col, text_col, MAX_LINE_SHARE, MIN_LINE_DOCUMENTS,
                                               "_frequent"), text_col)

@@ -155,6 +155,18 @@ def test_boilerplate_lines_go_and_pages_stay(docs, texts):
         assert found[k]["lines_dropped"] == (k >= 16)
 
 
+def test_small_hosts_lose_their_boilerplate(spark):
+    r = random.Random(7)
+    menu, quote = sentence(r, 90), sentence(r, 90)
+    first = [menu] * 3 + [quote] * 2 + [sentence(r, 90) for _ in range(3)]
+    rows = [(i, f"{line}\n{sentence(r, 30)}", "small") for i, line in enumerate(first)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = by_id(line_dedup.drop_boilerplate_lines(pages))
+    assert {k: x["lines_dropped"] for k, x in found.items()} == {k: int(k < 3) for k in range(8)}
+    found = by_id(quality_rules.apply_quality_rules(pages))
+    assert {k: x["kept"] for k, x in found.items()} == {k: k >= 3 for k in range(8)}
+
+
 def test_quality_rules_count_repeats(docs):
     found = by_id(quality_rules.apply_quality_rules(docs))
     assert found[12]["n_repeat_words"] == 120 and found[12]["base_failed"]
