@@ -6,8 +6,8 @@ order (optimal densification). Bands of a signature name buckets. A bucket of m
 documents proposes a star of m - 1 pairs instead of all pairs.
 
 A star misses a link between two documents that both differ from its centre. So
-buckets whose documents are still in different groups propose further stars
-around other centres, between groups only, until a round finds no new link.
+buckets whose documents are still in different groups propose one more star
+around another centre, between groups only, until a round finds no new link.
 What the stars may have missed in buckets that still hold several groups, such
 as those of a shared template, is then searched exactly: two similar sets share
 one of their rarest shingles, and a template's shingles are not among these.
@@ -119,26 +119,23 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _star_pairs(entries: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """In each bucket that holds several groups, a few documents paired with those outside their groups.
+    """In each bucket that holds several groups, one document paired with those outside its group.
 
     Pairs are ``(a, of_a, b, of_b)``: two documents and their groups.
 
-    The first turn takes the least document; later ones take others, twice as many each time.
+    The first turn takes the least document, each later one another at random.
     """
     placed = entries.join(groups, "doc")
-    stars = range(2 ** min(turn, 4) - 1, 2 ** min(turn + 1, 5) - 1)
-    orders = [F.xxhash64("doc", "bucket", F.lit(turn), F.lit(star)) if turn else F.col("doc") for star in stars]
-    picked = [F.struct(F.min_by("doc", o).alias("doc"), F.min_by("component", o).alias("of")) for o in orders]
+    order = F.xxhash64("doc", "bucket", F.lit(turn)) if turn else F.col("doc")
     centers = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("greatest"),
-                                           F.array(*picked).alias("centers")) \
-        .where(F.col("least") != F.col("greatest")).select("bucket", F.array_distinct("centers").alias("centers"))
-    pairs = lookup_join(placed, centers, ["bucket"], "doc") \
-        .select("doc", "component", F.explode(F.filter("centers", lambda c: c["of"] != F.col("component"))).alias("c"))
+                                           F.min_by(F.struct("doc", "component"), order).alias("c")) \
+        .where(F.col("least") != F.col("greatest")).select("bucket", "c")
+    pairs = lookup_join(placed, centers, ["bucket"], "doc").where(F.col("c.component") != F.col("component"))
     first = F.col("doc") < F.col("c.doc")
     return pairs.select(F.least("doc", "c.doc").alias("a"),
-                        F.when(first, F.col("component")).otherwise(F.col("c.of")).alias("of_a"),
+                        F.when(first, F.col("component")).otherwise(F.col("c.component")).alias("of_a"),
                         F.greatest("doc", "c.doc").alias("b"),
-                        F.when(first, F.col("c.of")).otherwise(F.col("component")).alias("of_b")).distinct()
+                        F.when(first, F.col("c.component")).otherwise(F.col("component")).alias("of_b")).distinct()
 
 
 def _rare_shingle_pairs(entries: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
