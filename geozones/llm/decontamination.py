@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geozones.llm import text_hashing as th
+from geozones.llm.tables import filtered
 from geozones.sources.tables import read_table
 
 WINDOW = 10
@@ -204,7 +205,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "
     place = docs.columns.index(text_col)
     for block in benchmark_blocks(benchmark, item_id_col, item_text_col, window):
         shared = docs.sparkSession.sparkContext.broadcast(block)
-        docs = docs.mapInArrow(functools.partial(_keep_clean, shared=shared, place=place, window=window), docs.schema)
+        docs = filtered(docs, functools.partial(_keep_clean, shared=shared, place=place, window=window))
     return docs
 
 

@@ -148,17 +148,17 @@ def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
     other columns pass through, unless a new name is theirs.
     """
     kept = [f for f in rows.schema if f.name not in texts and f.name not in texts.values()]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    names = [f.name for f in kept] + list(texts.values())
+    names = [f"c{i}" for i in range(len(kept) + len(texts))]  # the given ones may hold any character
+    kinds = [f.dataType.simpleString() for f in kept] + ["string"] * len(texts)
 
     def replaced(batches):
         for batch in batches:
             found = [_fingerprints(batch.column(i)) for i in range(len(kept), len(names))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *found], names)
 
-    ordered = rows.select(*[F.col(f"`{f.name}`") for f in kept],
-                          *[F.col(f"`{c}`").cast("string").alias(f"text {i}") for i, c in enumerate(texts)])
-    return ordered.mapInArrow(replaced, ", ".join(filter(None, [schema, *[f"`{n}` string" for n in texts.values()]])))
+    ordered = rows.select(*[F.col(f"`{f.name}`") for f in kept], *[F.col(f"`{c}`").cast("string") for c in texts])
+    return ordered.toDF(*names).mapInArrow(replaced, ", ".join(map(" ".join, zip(names, kinds)))) \
+        .toDF(*[f.name for f in kept], *texts.values())
 
 
 def likeness(one: Column, two: Column) -> Column:

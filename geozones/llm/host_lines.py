@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geozones.llm.tables import written
+from geozones.llm.tables import columns_of, free_name, written
 from geozones.operators.lookups import lookup_join
 
 #: What separates words: space and the ASCII controls from tab to carriage return.
@@ -35,7 +35,7 @@ def with_frequent_lines(docs: DataFrame, host_col: str, text_col: str, max_share
     texts count once. The array is null for hosts without such lines. As each
     document has few lines, a host can have only few lines this frequent, so
     the array stays short however large the host is. Rows without a host are
-    compared with each other.
+    compared with each other. ``result_col`` must be a new name.
     """
     host = F.coalesce(F.col(host_col).cast("string"), F.lit(""))
     lines = F.transform(F.filter(lines_of(F.col(text_col)), has_words), line_hash)
@@ -50,9 +50,10 @@ def with_frequent_lines(docs: DataFrame, host_col: str, text_col: str, max_share
     frequent = written(counts.where(F.col("line").isNotNull()).join(totals, "_host")
                        .where(F.col("documents") > max_share * F.col("total"))
                        .groupBy("_host").agg(F.collect_list("line").alias(result_col)), "frequent-lines")
-    keyed = docs.withColumn("_host", host)
+    own_host = free_name(docs, "_host")
+    keyed, frequent = docs.withColumn(own_host, host), frequent.withColumnRenamed("_host", own_host)
     if (frequent.agg(F.sum(F.size(result_col))).first()[0] or 0) <= BROADCAST_LINES:
-        joined = keyed.join(F.broadcast(frequent), "_host", "left")
+        joined = keyed.join(F.broadcast(frequent), own_host, "left")
     else:
-        joined = lookup_join(keyed, frequent, ["_host"], text_col, "left")
-    return joined.select(*[docs[c] for c in docs.columns], result_col)
+        joined = lookup_join(keyed, frequent, [own_host], text_col, "left")
+    return joined.select(*columns_of(docs), result_col)

@@ -29,15 +29,29 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", re.ASCII)
+_IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])", re.ASCII)
 _NATIONAL_ID = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
+#: Length of an international bank account number by country.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28, "CH": 21,
+    "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FO": 18, "FR": 27,
+    "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26,
+    "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MD": 24,
+    "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29,
+    "RO": 24, "RS": 22, "SA": 24, "SC": 31, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "ST": 25, "SV": 28, "TL": 23, "TN": 24,
+    "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+}
+_IBAN_REST = {country: re.compile(rf"(?: ?[A-Z0-9]){{{length - 4}}}\b", re.ASCII) for country, length in IBAN_LENGTHS.items()}
+
 #: Words that make a nearby candidate likelier.
 CONTEXT_WORDS = {
     "iban": re.compile(r"\b(?:iban|account|bank|konto|compte|cuenta)\b", re.IGNORECASE),
     "short_card": re.compile(r"\b(?:card|credit|debit|visa|amex|karte|carte|tarjeta)\b", re.IGNORECASE),
     "national_id": re.compile(r"\b(?:ssn|social security)\b", re.IGNORECASE),
 }
+#: Words that tell of numbers of another kind.
+OTHER_NUMBERS = re.compile(r"\b(?:serial|part|model|order|tracking|licen[cs]e|sku|checksum)\b", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -77,7 +91,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 def _in_context(kind: str, text: str, start: int, end: int) -> float:
     near = text[max(0, start - CONTEXT):start] + " " + text[end:end + CONTEXT]
-    return 0.4 if CONTEXT_WORDS[kind].search(near) else 0.0
+    if CONTEXT_WORDS[kind].search(near):
+        return 0.4
+    return -0.4 if OTHER_NUMBERS.search(near) else 0.0
+
+
+def _bank_accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Reads as many characters as the country's numbers have, so the next word is never taken for a part."""
+    for m in _IBAN_START.finditer(text):
+        rest = _IBAN_REST[m[0][:2]].match(text, m.end()) if m[0][:2] in _IBAN_REST else None
+        if rest and mod97(text[m.start():rest.end()].replace(" ", "")):
+            yield m.start(), rest.end()
 
 
 def find_spans(text: str, min_score: float = MIN_SCORE) -> list[Span]:
@@ -96,8 +120,7 @@ def find_spans(text: str, min_score: float = MIN_SCORE) -> list[Span]:
             short.append(Span("short_card", *m.span(), 0.4 + _in_context("short_card", text, *m.span())))
     found += [Span("phone", *m.span(), 1.0) for m in _PHONE.finditer(text)
               if 8 <= sum(c.isdigit() for c in m[0]) <= 15]
-    found += [Span("iban", *m.span(), 0.8 + _in_context("iban", text, *m.span())) for m in _IBAN.finditer(text)
-              if mod97(m[0].replace(" ", ""))]
+    found += [Span("iban", *place, 0.8 + _in_context("iban", text, *place)) for place in _bank_accounts(text)]
     found += short
     found += [Span("national_id", *m.span(), 0.4 + _in_context("national_id", text, *m.span()))
               for m in _NATIONAL_ID.finditer(text)]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geozones.llm.host_lines import BLANKS, has_words, line_hash, lines_of, with_frequent_lines
+from geozones.llm.tables import free_name
 from geozones.sources.tables import read_table
 
 WINDOW = 8  # a power of two
@@ -64,18 +65,19 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds the counts that the rules use; null and empty texts have zero of everything."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(lines_of(text), has_words)
-    measured = docs.withColumn("_words", words_of(F.col(text_col))).withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
+    own_words, own_lines, own_windows = (free_name(docs, name) for name in ("_words", "_lines", "_windows"))
+    measured = docs.withColumn(own_words, words_of(F.col(text_col))).withColumns({
+        "n_words": F.size(own_words).cast("long"),
+        "word_chars": F.char_length(F.array_join(own_words, "")).cast("long"),
         "n_symbols": (F.size(F.split(text, "[#*$%&|<>]")) - 1).cast("long"),
-        "_lines": lines,
-        "_windows": _window_hashes(F.col("_words")),
+        own_lines: lines,
+        own_windows: _window_hashes(F.col(own_words)),
     })
     return measured.withColumns({
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"),
-                                 _repeated_words(F.col("_windows"), WINDOW)).otherwise(F.lit(0).cast("long")),
-    }).drop("_words", "_lines", "_windows")
+        "n_dup_lines": (F.size(own_lines) - F.size(F.array_distinct(own_lines))).cast("long"),
+        "n_repeat_words": F.when(F.size(F.array_distinct(own_windows)) < F.size(own_windows),
+                                 _repeated_words(F.col(own_windows), WINDOW)).otherwise(F.lit(0).cast("long")),
+    }).drop(own_words, own_lines, own_windows)
 
 
 def apply_quality_rules(docs: DataFrame, host_col: str = "source", text_col: str = "text") -> DataFrame:
@@ -85,18 +87,20 @@ def apply_quality_rules(docs: DataFrame, host_col: str = "source", text_col: str
     that the text repeats. Beyond that, lines that over a tenth of the host's
     different documents, and at least three, share are taken off, and a document
     left with under 30 % of its words is rejected too. Null texts have no words, so they fail.
+    All other columns pass through; columns named like one of the results are replaced.
     """
+    frequent = free_name(docs, "_frequent")
     found = text_measures(with_frequent_lines(docs, host_col, text_col, MAX_LINE_SHARE, MIN_LINE_DOCUMENTS,
-                                              "_frequent"), text_col)
+                                              frequent), text_col)
     taken = F.filter(lines_of(F.col(text_col)),
-                     lambda line: has_words(line) & F.array_contains("_frequent", line_hash(line)))
+                     lambda line: has_words(line) & F.array_contains(frequent, line_hash(line)))
     found = found.withColumn("n_frequent_line_words", F.when(
-        F.col("_frequent").isNotNull(), F.size(words_of(F.array_join(taken, "\n")))).otherwise(0).cast("long"))
+        F.col(frequent).isNotNull(), F.size(words_of(F.array_join(taken, "\n")))).otherwise(0).cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("n_frequent_line_words")
     return found.withColumn("base_failed", failed) \
         .withColumn("kept", ~F.col("base_failed") & (100 * left >= MIN_LEFT_PERCENT * F.col("n_words"))) \
-        .drop("_frequent")
+        .drop(frequent)
 
 
 def documents_by_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:

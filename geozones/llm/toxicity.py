@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from geozones.llm import text_hashing as th
 from geozones.llm.labelled import fold, training_sample
+from geozones.llm.tables import filtered
 from geozones.sources.tables import read_table
 
 TERM_BITS = 18
@@ -165,7 +166,7 @@ def drop_toxic(docs: DataFrame, machine: FactorizationMachine, text_col: str = "
                reject_score: float = REJECT_SCORE) -> DataFrame:
     """``docs`` without those that score ``reject_score`` or more, dropped as they are read; columns stay."""
     shared, place = docs.sparkSession.sparkContext.broadcast(machine), docs.columns.index(text_col)
-    return docs.mapInArrow(lambda batches: _keep(batches, shared, place, reject_score), docs.schema)
+    return filtered(docs, lambda batches: _keep(batches, shared, place, reject_score))
 
 
 def documents_by_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

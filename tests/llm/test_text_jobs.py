@@ -182,6 +182,16 @@ def test_personal_data_needs_its_checks():
     assert personal_data.find_spans("a" * 200_000 + "1" * 200_000) == []
 
 
+def test_bank_accounts_end_where_their_country_says():
+    def found(text):
+        return [text[s.start:s.end] for s in personal_data.find_spans(text) if s.kind == "iban"]
+
+    # Account numbers made up for such examples; their check digits are right.
+    assert found("Pay BE68 5390 0754 7034 NOW or GB82WEST12345698765432.") == ["BE68 5390 0754 7034", "GB82WEST12345698765432"]
+    assert found("Part model BE68 5390 0754 7034") == [] and found("Bank, part BE68 5390 0754 7034") != []
+    assert found("BE68 5390 0754 7035, BE68 5390 0754 70341, ZZ68 5390 0754 7034") == []
+
+
 def test_copied_secrets_are_examples(spark):
     rows = [(i, f"password = example{'' if i < 9 else i}", f"owner{i}") for i in range(10)] + [(10, None, None)]
     found = by_id(secret_scan.secret_spans(spark.createDataFrame(rows, "doc_id long, text string, source string")))
