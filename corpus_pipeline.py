@@ -2,6 +2,11 @@
 
 Each stage works on all that the one before it kept. Its result is written as
 Parquet and read again, so a failure costs one stage.
+
+Documents with null or empty texts pass every stage and end as a piece that
+holds the end mark alone. Of repeated texts, near-duplicate removal keeps the
+one with the least ``doc_id``, which must be unique. Extra columns pass through
+all stages but the last. No documents give no sequences.
 """
 
 from __future__ import annotations
@@ -22,8 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cuts the lines that many documents of a source share; every document stays."""
-    return line_dedup.drop_boilerplate_lines(docs).withColumn("n_chars", F.length("text").cast("long")) \
-        .select(*docs.columns)
+    return line_dedup.drop_boilerplate_lines(docs, count_col=None).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -38,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Tokenises what is left and packs it into sequences."""
-    return packing.pack(packing.token_pieces(docs))
+    return packing.pack(packing.token_pieces(docs, with_ids=True))
 
 
 STAGES = [
@@ -51,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All stages over the documents of ``base_dir``: a row for each packed piece of a document."""
+    """All stages over the documents of ``base_dir``: each packed piece of a document with its token ids and place."""
     docs = read_table(spark, base_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, base_dir), name.replace(" ", "-"))
