@@ -15,6 +15,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,11 @@ from geozones.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Words whose ids a Python worker remembers; the memory is emptied when full.
+# Words whose ids a Python worker remembers, and the most bytes that such a word has; the memory is emptied when full.
 REMEMBERED_WORDS = 500_000
+REMEMBERED_BYTES = 100
 # Pieces of one length are numbered in separate groups of about this many.
-RANK_GROUP = 200_000
+RANK_GROUP = 20_000
 
 # Marks between a Latin letter or digit and white space. Word-level tokenizers part them from the word, so a word is
 # remembered once for all its endings. Special tokens such as <|endoftext|> stay whole. İ is left out: its lower case
@@ -59,7 +61,11 @@ def _token_bytes(text: str | None, tokenizer, known: dict[bytes, bytes]) -> byte
         else:
             ids = tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
         known[word] = np.array(ids, dtype="<u4").tobytes()
-    return b"".join(map(known.__getitem__, words))
+    result = b"".join(map(known.__getitem__, words))
+    for word in new:
+        if len(word) > REMEMBERED_BYTES:
+            del known[word]
+    return result
 
 
 def _pieces(batches, definition, tokens, end_id, with_ids):
@@ -77,12 +83,13 @@ def _pieces(batches, definition, tokens, end_id, with_ids):
                 rows["length"].append(len(part) // 4)
                 rows["crc"].append(zlib.crc32(part))
                 if with_ids:
-                    rows["ids"].append(np.frombuffer(part, dtype="<i4"))
+                    rows["ids"].append(part)
         columns = [batch.column(0).take(pa.array(rows["row"], pa.int64())), pa.array(rows["piece"], pa.int32()),
                    *(pa.array(rows[c], pa.int64()) for c in ("start", "length", "crc"))]
         names = ["doc", "piece", "start", "length", "ids_crc32"]
         if with_ids:
-            columns.append(pa.array(rows["ids"], pa.list_(pa.int32())))
+            ends = np.cumsum([0, *rows["length"]], dtype=np.int32)
+            columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows["ids"]), dtype="<i4")))
             names.append("ids")
         yield pa.RecordBatch.from_arrays(columns, names)
 
@@ -191,21 +198,6 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> dict[int, np.ndarray]:
     return {k: np.array(v, dtype=np.int64) for k, v in places.items()}
 
 
-def _placed(batches, shared):
-    places = shared.value
-    for batch in batches:
-        lengths, ranks = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("length", "_rank"))
-        sequence, offset = np.zeros(len(ranks), dtype=np.int64), np.zeros(len(ranks), dtype=np.int64)
-        for length in np.unique(lengths):
-            own = np.flatnonzero(lengths == length)
-            table = places[int(length)]
-            row = table[np.searchsorted(table[:, 0], ranks[own], "right") - 1]
-            sequence[own], offset[own] = row[:, 1] + ranks[own] - row[:, 0], row[:, 2]
-        kept = [i for i, name in enumerate(batch.schema.names) if name != "_rank"]
-        yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), pa.array(sequence), pa.array(offset)],
-                                         [*(batch.schema.names[i] for i in kept), "sequence_id", "offset"])
-
-
 def pack(pieces: DataFrame, id_col: str = "doc_id", tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to the pieces of ``token_pieces``.
 
@@ -217,15 +209,26 @@ def pack(pieces: DataFrame, id_col: str = "doc_id", tokens: int = SEQUENCE_TOKEN
     pieces = written(pieces, "token-pieces")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}  # one row a length
     shared = spark.sparkContext.broadcast(_places(plan_sequences(counts, tokens)))
+
+    @F.pandas_udf("sequence_id bigint, offset bigint")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        lengths, ranks = length.to_numpy(), rank.to_numpy()
+        sequence, offset = np.zeros(len(ranks), dtype=np.int64), np.zeros(len(ranks), dtype=np.int64)
+        for n in np.unique(lengths):
+            own, table = np.flatnonzero(lengths == n), shared.value[int(n)]
+            row = table[np.searchsorted(table[:, 0], ranks[own], "right") - 1]
+            sequence[own], offset[own] = row[:, 1] + ranks[own] - row[:, 0], row[:, 2]
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+
     groups = 1 + max(counts.values(), default=0) // RANK_GROUP
     grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(id_col, "piece"), F.lit(groups)))
     before = grouped.groupBy("length", "_group").count().selectExpr(
         "length", "_group", "sum(count) OVER (PARTITION BY length ORDER BY _group) - count AS _before")
     ranked = grouped.selectExpr(
         "*", f"row_number() OVER (PARTITION BY length, _group ORDER BY `{id_col}`, piece) - 1 AS _within") \
-        .join(before, ["length", "_group"]).select(*pieces.columns, F.expr("_before + _within AS _rank"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInArrow(lambda b: _placed(b, shared), schema + ", sequence_id bigint, offset bigint")
+        .join(before, ["length", "_group"])
+    return ranked.select(*pieces.columns, place("length", F.expr("_before + _within")).alias("_place")) \
+        .select(*pieces.columns, "_place.*")
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
