@@ -3,7 +3,7 @@
 Each round, every node takes the smallest label among itself and its
 neighbours, then jumps to the label of its label (pointer jumping), which
 halves chain lengths and keeps the round count near logarithmic in the
-component diameter rather than linear. Labels are checkpointed every round, so
+component diameter rather than linear. Labels are written every round, so
 plans stay short, nothing stays cached and a lost executor costs one round.
 Nodes with very many neighbours and labels that very many nodes share are
 spread over several tasks.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geozones.operators.lookups import lookup_join
-from geozones.session import checkpoint_root
+from geozones.session import written
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "node",
@@ -25,21 +25,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "no
     ``nodes`` holds every node (isolated ones included) in ``node_col``;
     ``edges`` holds undirected edges ``src``–``dst``.
     """
-    checkpoint_root(nodes.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(F.col("a") != F.col("b"))
-    both = both.distinct().checkpoint()
-    labels = nodes.select(F.col(node_col).alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    both = written(both.distinct(), "edges")
+    labels = written(nodes.select(F.col(node_col).alias("node")).distinct().withColumn("label", F.col("node")), "labels")
     while True:
         nearby = lookup_join(both, labels.withColumnRenamed("node", "b"), ["b"], "a").groupBy("a").agg(
             F.min("label").alias("nearest"))
         step = labels.join(nearby.withColumnRenamed("a", "node"), "node", "left").select(
             "node", F.col("label").alias("old"), F.least("label", F.coalesce("nearest", "label")).alias("label"))
-        step = step.checkpoint()
+        step = written(step, "nearest-labels")
         if step.where(F.col("label") != F.col("old")).isEmpty():
             return labels.withColumnRenamed("node", node_col).withColumnRenamed("label", "component")
         jumps = step.select("label").distinct().join(
             step.select(F.col("node").alias("label"), F.col("label").alias("next")), "label") \
             .where(F.col("next") != F.col("label"))
-        labels = lookup_join(step.select("node", "label"), jumps, ["label"], "node", "left").select(
-            "node", F.coalesce("next", "label").alias("label")).checkpoint()
+        labels = written(lookup_join(step.select("node", "label"), jumps, ["label"], "node", "left").select(
+            "node", F.coalesce("next", "label").alias("label")), "labels")

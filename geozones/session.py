@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "geozones") -> SparkSession:
@@ -61,3 +61,14 @@ def job_folder(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written once as Parquet under the shared checkpoint root and read back.
+
+    Like a checkpoint this cuts lineage, so a lost executor costs the running
+    stage only; unlike one it doesn't compute the rows twice.
+    """
+    path = job_folder(df.sparkSession, name) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

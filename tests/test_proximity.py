@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from geozones.functions.geo import EARTH_RADIUS_KM
 from geozones.operators.components import connected_components
+from geozones.operators.density import density_zones
 from geozones.operators.neighbours import neighbour_counts, radius_pairs
 from geozones.plans.proximity import chain_components
 
@@ -23,6 +24,8 @@ def _points(n=80, seed=5):
     pts = [(45.75 + rnd.gauss(0, 0.001), 4.85 + rnd.gauss(0, 0.0015)) for _ in range(n)]
     pts += [(0.0, 179.9995), (0.0, -179.9995), (89.9999, 10.0), (89.9999, -170.0)]  # antimeridian and pole
     pts += [pts[0], pts[0]]  # repeated coordinates
+    pts += [(45.7534 + rnd.gauss(0, 0.0001), 4.8534 + rnd.gauss(0, 0.0001)) for _ in range(150)]  # a dense hotspot
+    pts += [(45.76 + i * 0.00044, 4.86) for i in range(12)]  # a chain of single steps
     return pts
 
 
@@ -76,6 +79,42 @@ def test_chain_components_equal_union_find(spark):
         assert (got[i] == got[j]) == (find(i) == find(j))
 
 
+def dbscan(pts, radius, min_points):
+    """(is_core, zone) of each point by the textbook rules."""
+    near = [[j for j, q in enumerate(pts) if hav(p, q) <= radius] for p in pts]
+    core = [len(n) >= min_points for n in near]
+    zone = {}
+    for i in range(len(pts)):
+        if core[i] and i not in zone:
+            zone[i], open_points = i, [i]
+            while open_points:
+                for j in near[open_points.pop()]:
+                    if core[j] and j not in zone:
+                        zone[j] = i
+                        open_points.append(j)
+    for i in range(len(pts)):
+        if not core[i] and (found := [(hav(pts[i], pts[j]), j) for j in near[i] if core[j]]):
+            zone[i] = zone[min(found)[1]]
+    return [(core[i], zone.get(i)) for i in range(len(pts))]
+
+
+def test_density_zones_equal_plain_dbscan(spark):
+    for seed, min_points in ((5, 4), (6, 10), (7, 1), (8, 12)):
+        pts = _points(seed=seed)
+        pts += [(45.77, 4.87)] * min_points + [(45.77, 4.87 + s * 0.0005) for s in (-1, 1)]  # a lone position and its border
+        want = dbscan(pts, 0.05, min_points)
+        rows = density_zones(_frame(spark, pts), "row_seq", 0.05, min_points).collect()
+        assert len(rows) == len(pts)
+        for r in rows:
+            is_core, zone = want[r["row_seq"]]
+            assert (r["is_core"], r["zone"]) == (is_core, zone)
+            assert r["n_members"] == (None if zone is None else sum(z == zone for _, z in want))
+
+
+def test_density_zones_of_no_points(spark):
+    assert density_zones(_frame(spark, _points(3)).limit(0), "row_seq", 0.05, 10).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     n = 200
     nodes = spark.range(n).select(F.col("id").alias("node"))
