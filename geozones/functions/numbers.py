@@ -36,6 +36,17 @@ def parse_int(c: Column | str) -> Column:
     return F.when(col.rlike(INTEGER_PATTERN), col.try_cast("int"))
 
 
+def whole_number(c: Column | str) -> Column:
+    """Value of whole-number text with an optional sign and blanks around it; null otherwise or beyond 64 bits."""
+    col = _as_col(c)
+    return F.when(col.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.regexp_extract(col, r"[+-]?[0-9]+", 0).try_cast("bigint"))
+
+
+def quoted(name: str) -> Column:
+    """The column of that name, whatever characters it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def finite(c: Column | str) -> Column:
     """True for a finite, non-NaN double; null for null."""
     col = _as_col(c)

@@ -24,7 +24,7 @@ from geozones.functions.dates import date_from_parts
 from geozones.functions.missing import null_tokens_all
 from geozones.functions.numbers import parse_decimal
 from geozones.operators.dedup import FIRST_FLAG, first_of_equal_rows, flag_first_rows
-from geozones.operators.schema import dropped_columns, require_columns, trim_headers
+from geozones.operators.schema import dropped_columns, require_columns, set_aside, trim_headers
 
 # Removal reasons in rule order, then the survivors' label; step numbers count from 1.
 REASONS = ("duplicate", "date_parse", "taken_bounds", "upload_bounds", "chronology", "outside_area", "kept")
@@ -144,8 +144,9 @@ def kept_rows(tagged: DataFrame) -> DataFrame:
 
 
 def clean_frame(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """The clean table in the standard column order."""
-    return clean_frame_from_tagged(tag_lines(raw, rules))
+    """The clean table in the standard column order; columns that the cleaner doesn't know follow unchanged."""
+    raw, own_names = set_aside(trim_headers(raw), rules.order)
+    return clean_frame_from_tagged(tag_lines(raw, rules)).withColumnsRenamed(own_names)
 
 
 def clean_frame_from_tagged(tagged: DataFrame) -> DataFrame:
@@ -157,9 +158,9 @@ def clean_frame_from_tagged(tagged: DataFrame) -> DataFrame:
 
 
 def rejected_rows(tagged: DataFrame) -> DataFrame:
-    """The quarantine: every removed line's ``row_seq``, ``id`` if the export has one, and ``reason``."""
+    """The quarantine: every removed line's number, ``id`` if the export has one, and ``reason``."""
     return tagged.where(F.col("reason") != "kept").select(
-        *[c for c in ("row_seq", "id", "reason") if c in tagged.columns])
+        *[c for c in ("row_seq", "record_no", "id", "reason") if c in tagged.columns])
 
 
 def reason_table(spark: SparkSession) -> DataFrame:

@@ -56,3 +56,18 @@ def dropped_columns(columns: list[str]) -> list[str]:
     """The time-of-day parts that exist, in report order, then all blank-header columns."""
     present = set(columns)
     return [c for c in DROPPED_TIME_COLUMNS if c in present] + [c for c in columns if _BLANK_HEADER.match(c)]
+
+
+# Columns that the cleaner reads or reports by name; all others only pass through.
+KNOWN_COLUMNS = (*REQUIRED_COLUMNS, "id", "owner", "title", "tags")
+
+
+def set_aside(df: DataFrame, order: str) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with neutral names for the columns that the cleaner doesn't know, and the way back to their own.
+
+    So an export may have columns named like the cleaner's own, such as ``reason``. ``order`` is the column that
+    numbers the lines; with ``row_seq``, the lines come from a feed that also tells when it received them.
+    """
+    known = {*KNOWN_COLUMNS, order, *dropped_columns(df.columns), *(["received_at"] if order == "row_seq" else [])}
+    names = [c if c in known else f"extra {i}" for i, c in enumerate(df.columns)]
+    return df.toDF(*names), {new: own for new, own in zip(names, df.columns) if new != own}

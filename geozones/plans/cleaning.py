@@ -7,6 +7,8 @@ shared checkpoint root.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,8 +18,9 @@ from geozones.functions.missing import null_tokens_all
 from geozones.functions.numbers import parse_decimal
 from geozones.operators import cleaning as C
 from geozones.operators.dedup import first_of_equal_rows, first_rows
-from geozones.operators.schema import DROPPED_TIME_COLUMNS, dropped_columns, presence_frame, require_columns
+from geozones.operators.schema import DROPPED_TIME_COLUMNS, dropped_columns, presence_frame, require_columns, set_aside
 from geozones.session import job_folder
+from geozones.sources.csv import read_csv_records, write_csv
 from geozones.sources.files import write_text_file
 from geozones.sources.tables import photo_records
 
@@ -50,14 +53,16 @@ def run_cleaning_job(spark: SparkSession, raw: DataFrame, out_dir: str,
     reason, partitioned by reason), ``clean`` (kept lines, replacing any earlier
     table), ``quarantine`` (removed lines with reason) and ``report`` (the text
     report). The tagged table is written once; the other outputs are cheap
-    partition-pruned reads of it.
+    partition-pruned reads of it. Columns that the cleaner doesn't know pass
+    through to ``clean``, whatever their names.
     """
-    require_columns(C.trim_headers(raw))
+    raw, own_names = set_aside(C.trim_headers(raw), rules.order)
+    require_columns(raw)
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("tagged", "clean", "quarantine", "report")}
     tagged = C.tag_lines(raw, rules)
     tagged.write.mode("overwrite").partitionBy("reason").parquet(paths["tagged"])
     stored = spark.read.parquet(paths["tagged"])
-    C.clean_frame_from_tagged(stored).write.mode("overwrite").parquet(paths["clean"])
+    C.clean_frame_from_tagged(stored).withColumnsRenamed(own_names).write.mode("overwrite").parquet(paths["clean"])
     C.rejected_rows(stored).write.mode("overwrite").parquet(paths["quarantine"])
     write_text_file(report_lines(stored, raw.columns), paths["report"])
     return paths
@@ -69,6 +74,20 @@ def clean_photos(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(paths["clean"]).select(*C.CLEAN_COLUMNS)
 
 
+def clean_csv_export(spark: SparkSession, path: str, out_dir: str, rules: C.CleaningRules = RULES) -> dict[str, str]:
+    """Cleans a raw export as it is delivered: a headed CSV file, or a folder of such files in the order of their names.
+
+    Writes the tables of ``run_cleaning_job`` and ``csv``, the kept records as
+    headed CSV. Records are known by ``record_no``, their place in the export
+    from 1. Fails naming the missing columns, sorted, if any are required.
+    """
+    records = read_csv_records(spark, path)
+    paths = run_cleaning_job(spark, records, out_dir, replace(rules, order="record_no"))
+    paths["csv"] = f"{out_dir.rstrip('/')}/csv"
+    write_csv(spark.read.parquet(paths["clean"]).orderBy("record_no"), paths["csv"])
+    return paths
+
+
 def rejection_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines removed by each rule (first failing rule), plus the kept count, all seven reasons."""
     return C.reason_counts(tagged_lines(spark, base_dir))
