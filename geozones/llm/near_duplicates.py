@@ -81,7 +81,7 @@ def _sign(batches):
 
 
 def _full_sets(batches):
-    for batch in batches:
+    for batch in th.parts(batches):
         sets = [shingles.tobytes() for shingles in _shingle_sets(batch.column(1))]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc", "shingles"])
 

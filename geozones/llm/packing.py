@@ -15,11 +15,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geozones.llm import text_hashing as th
 from geozones.llm.tables import written
 from geozones.sources.tables import read_table
 
@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a Python worker remembers, and the most bytes that such a word has; the memory is emptied when full.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_BYTES = 100
 # Pieces of one length are numbered in separate groups of about this many.
 RANK_GROUP = 20_000
@@ -71,7 +71,7 @@ def _token_bytes(text: str | None, tokenizer, known: dict[bytes, bytes]) -> byte
 def _pieces(batches, definition, tokens, end_id, with_ids):
     tokenizer, known = _tokenizer(definition.value)
     end = np.array([end_id], dtype="<u4").tobytes()
-    for batch in batches:
+    for batch in th.parts(batches):
         rows: dict[str, list] = defaultdict(list)
         for k, text in enumerate(batch.column(1)):
             ids = _token_bytes(text.as_py(), tokenizer, known) + end
@@ -210,15 +210,15 @@ def pack(pieces: DataFrame, id_col: str = "doc_id", tokens: int = SEQUENCE_TOKEN
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}  # one row a length
     shared = spark.sparkContext.broadcast(_places(plan_sequences(counts, tokens)))
 
-    @F.pandas_udf("sequence_id bigint, offset bigint")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
         lengths, ranks = length.to_numpy(), rank.to_numpy()
         sequence, offset = np.zeros(len(ranks), dtype=np.int64), np.zeros(len(ranks), dtype=np.int64)
         for n in np.unique(lengths):
             own, table = np.flatnonzero(lengths == n), shared.value[int(n)]
             row = table[np.searchsorted(table[:, 0], ranks[own], "right") - 1]
             sequence[own], offset[own] = row[:, 1] + ranks[own] - row[:, 0], row[:, 2]
-        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
 
     groups = 1 + max(counts.values(), default=0) // RANK_GROUP
     grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(id_col, "piece"), F.lit(groups)))

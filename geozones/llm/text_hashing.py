@@ -55,6 +55,13 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that results larger than their texts don't pile up in memory."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def text_chunks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yields ``(first row, bytes, offsets)`` for runs of rows of about ``CHUNK_BYTES``; null counts as empty."""
     column = column.cast(pa.large_string()).fill_null("")
