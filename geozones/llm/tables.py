@@ -9,6 +9,9 @@ from geozones.session import job_folder
 
 # Up to so many ids are sent to every task.
 BROADCAST_IDS = 1_000_000
+# Rows that a task exchanges with Python at once; Spark's usual 10,000 take much memory with long texts.
+ARROW_ROWS = 1_000
+_ARROW_ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -18,7 +21,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = job_folder(spark, name) + "/table"
-    df.write.parquet(path)
+    usual = spark.conf.get(_ARROW_ROWS_KEY)
+    spark.conf.set(_ARROW_ROWS_KEY, str(ARROW_ROWS))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_ARROW_ROWS_KEY, usual)
     return spark.read.schema(df.schema).parquet(path)
 
 
