@@ -139,17 +139,3 @@ def near_positions(points: DataFrame, others: DataFrame, radius_km: float, grid:
 def weighted_positions(points: DataFrame, id_col: str, lat: str = "lat", lon: str = "long") -> DataFrame:
     """Distinct coordinates with their point count ``w`` and smallest id ``pid``."""
     return points.groupBy(lat, lon).agg(F.count(F.lit(1)).alias("w"), F.min(id_col).alias("pid"))
-
-
-def neighbour_counts(points: DataFrame, radius_km: float, id_col: str, lat: str = "lat",
-                     lon: str = "long") -> DataFrame:
-    """Per point: how many other points lie within ``radius_km`` (inclusive), copies at
-    the same coordinates included."""
-    pos = weighted_positions(points, id_col, lat, lon)
-    pairs = radius_pairs(pos, radius_km, "pid", lat, lon, strict=False, carry=["w"])
-    both = pairs.select(F.col("src").alias("pid"), F.col("dst_w").alias("n")).unionByName(
-        pairs.select(F.col("dst").alias("pid"), F.col("src_w").alias("n")))
-    near = both.groupBy("pid").agg(F.sum("n").alias("near"))
-    per_pos = pos.join(near, "pid", "left").select(
-        lat, lon, (F.col("w") - 1 + F.coalesce(F.col("near"), F.lit(0))).cast("long").alias("n_within"))
-    return points.join(per_pos, [lat, lon])

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from geozones.functions.geo import EARTH_RADIUS_KM
 from geozones.operators.components import connected_components
+from geozones.operators.cubes import neighbour_counts, reach
 from geozones.operators.density import density_zones
-from geozones.operators.neighbours import neighbour_counts, radius_pairs
+from geozones.operators.neighbours import radius_pairs
 from geozones.plans.proximity import chain_components
 
 
@@ -55,6 +56,25 @@ def test_neighbour_counts_equal_brute_force(spark):
     assert sum(got.values()) % 2 == 0
 
 
+def test_neighbour_counts_at_other_radii(spark):
+    pts = _points(seed=6)
+    for radius in (0.0001, 0.012, 3.0, 21_000.0):
+        got = {r["row_seq"]: r["n_within"] for r in neighbour_counts(_frame(spark, pts), radius, "row_seq").collect()}
+        assert got == {i: sum(hav(p, q) <= radius for q in pts) - 1 for i, p in enumerate(pts)}
+    assert neighbour_counts(_frame(spark, pts).limit(0), 0.05, "row_seq").count() == 0
+
+
+def test_reach_equals_the_sorted_distances(spark):
+    for seed, k in ((5, 10), (6, 3), (7, 1)):
+        pts = _points(seed=seed) + [(45.7, 4.8)] * 9 + [(45.7, 4.80001), (45.7, 4.9)]
+        got = {r["pid"]: r["reach_m"] for r in reach(_frame(spark, pts), k, "row_seq").collect()}
+        want = {}
+        for i, p in enumerate(pts):
+            want.setdefault(p, (i, math.ceil(sorted(0 if p == q else 1000 * hav(p, q) for q in pts)[k - 1])))
+        assert got == dict(want.values())
+    assert reach(_frame(spark, pts[:9]), 10, "row_seq").count() == 0
+
+
 def test_chain_components_equal_union_find(spark):
     pts = _points()
     parent = list(range(len(pts)))

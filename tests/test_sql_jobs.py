@@ -23,6 +23,7 @@ JOBS = {
     "unit_vectors": (places.unit_vectors, places.UNIT_VECTORS_SQL),
     "mean_center": (places.mean_center, places.MEAN_CENTER_SQL),
     "neighbour_counts": (proximity.neighbour_counts, proximity.NEIGHBOUR_COUNTS_SQL),
+    "dbscan_radius_curve": (proximity.dbscan_radius_curve, proximity.DBSCAN_RADIUS_CURVE_SQL),
     "photos_per_area": (places.photos_per_area, places.PHOTOS_PER_AREA_SQL),
     "owner_activity": (places.owner_activity, places.OWNER_ACTIVITY_SQL),
     "top_owners": (places.top_owners, places.TOP_OWNERS_SQL),
