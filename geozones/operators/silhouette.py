@@ -57,8 +57,12 @@ def _label_sizes(points: DataFrame, label: str) -> list[tuple]:
     return sorted((r[label], int(r["n"])) for r in rows)
 
 
-def _cluster_sums(left: DataFrame, right: DataFrame, features: list[str], k: int, blocks: int) -> DataFrame:
-    """Per left position: summed weighted distance to the right positions of each label index."""
+def _cluster_sums(left: DataFrame, right: DataFrame, features: list[str], k: int, left_blocks: int,
+                  right_blocks: int) -> DataFrame:
+    """Per left position: summed weighted distance to the right positions of each label index.
+
+    Each side is copied once per block of the other, so a left side of fixed size costs in proportion to the right one.
+    """
     nf = len(features)
     right_feats = [f"_r{j}" for j in range(nf)]
     out_cols = [f"_s{i}" for i in range(k)]
@@ -84,11 +88,15 @@ def _cluster_sums(left: DataFrame, right: DataFrame, features: list[str], k: int
         out.insert(0, "_pid", lpdf["_pid"].to_numpy(dtype=np.int64))
         return out
 
-    block = F.pmod(F.xxhash64("_pid"), F.lit(blocks))
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    lsel = left.select("_pid", *features, block.alias("_bl"), others.alias("_br"))
+    def block(n: int):
+        return F.pmod(F.xxhash64("_pid"), F.lit(n)).cast("int")
+
+    def every(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    lsel = left.select("_pid", *features, block(left_blocks).alias("_bl"), every(right_blocks).alias("_br"))
     rsel = right.select(*[F.col(f).alias(r) for f, r in zip(features, right_feats)], "_w", "_li",
-                        others.alias("_bl"), block.alias("_br"))
+                        every(left_blocks).alias("_bl"), block(right_blocks).alias("_br"))
     partial = lsel.groupBy("_bl", "_br").cogroup(rsel.groupBy("_bl", "_br")).applyInPandas(block_pair, schema)
     return partial.groupBy("_pid").agg(*[F.sum(c).alias(c) for c in out_cols])
 
@@ -122,7 +130,7 @@ def silhouette_samples(points: DataFrame, label: str, features: list[str], id_co
     n_pos = pos.count()
     blocks = max(1, math.ceil(n_pos / block_size))
     k = len(labels)
-    sums = _cluster_sums(pos, pos, features, k, blocks)
+    sums = _cluster_sums(pos, pos, features, k, blocks, blocks)
     scored = _scores(sums.join(pos.select("_pid", "_li", *features, label), "_pid"), k, [n for _, n in sizes])
     per_point = points.join(scored.select(*features, label, "a", "b", "silhouette"), [*features, label])
     return per_point.select(id_col, label, "a", "b", "silhouette")
@@ -166,7 +174,8 @@ def sampled_silhouette(points: DataFrame, label: str, features: list[str], n_sam
     left = _positions(picked, features, label, id_col).withColumn("_li", index[F.col(label)]) \
         .withColumnRenamed("_w", "_m")
     blocks_r = max(1, math.ceil(pos.count() / block_size))
-    sums = _cluster_sums(left.select("_pid", *features, "_li"), pos, features, k, blocks_r)
+    sums = _cluster_sums(left.select("_pid", *features, "_li"), pos, features, k,
+                         math.ceil(n_sample / block_size), blocks_r)
     scored = _scores(sums.join(left.select("_pid", "_li", "_m"), "_pid"), k, [n for _, n in sizes])
     agg = scored.agg((F.sum(F.col("silhouette") * F.col("_m")) / F.sum("_m")).alias("silhouette"))
     return agg.select(F.lit(n_points).cast("long").alias("n_points"), F.lit(k).cast("int").alias("n_labels"),

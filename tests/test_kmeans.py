@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from geozones.operators.kmeans import assign, fit_kmeans, inertia
-from geozones.operators.silhouette import mean_silhouette, silhouette_samples
+from geozones.operators.silhouette import mean_silhouette, sampled_silhouette, silhouette_samples
 
 
 def test_four_point_silhouette(spark):
@@ -35,6 +35,17 @@ def test_silhouette_matches_numpy(spark):
         assert math.isclose(got[i], (b - a) / max(a, b), abs_tol=1e-9)
 
 
+def test_sampled_silhouette_scores_its_sample_against_all_points(spark):
+    rnd = random.Random(4)
+    df = spark.createDataFrame([(i, rnd.gauss(i % 3, 0.2), rnd.random(), i % 3) for i in range(300)],
+                               "row_seq long, lat double, long double, label int").persist()
+    exact = mean_silhouette(df, "label", ["lat", "long"]).first()["silhouette"]
+    for block_size in (40, 1000):  # several blocks on both sides, then one
+        row = sampled_silhouette(df, "label", ["lat", "long"], 299, block_size=block_size).first()
+        assert (row["n_points"], row["n_labels"], row["sampled_points"]) == (300, 3, 299)
+        assert abs(row["silhouette"] - exact) < 2 / 299  # one point is left out
+
+
 def test_fit_is_a_fixed_point(spark):
     rnd = random.Random(9)
     rows = [(i, c[0] + rnd.gauss(0, 0.01), c[1] + rnd.gauss(0, 0.01))
