@@ -11,12 +11,19 @@ spread over several tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geozones.operators.lookups import lookup_join
 from geozones.session import written
 
+# A graph with at most so many edges is labelled in one task.
+TASK_EDGES = 200_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "node",
                          src: str = "src", dst: str = "dst") -> DataFrame:
@@ -42,3 +49,34 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "no
             .where(F.col("next") != F.col("label"))
         labels = written(lookup_join(step.select("node", "label"), jumps, ["label"], "node", "left").select(
             "node", F.coalesce("next", "label").alias("label")), "labels")
+
+
+def components(nodes: DataFrame, edges: DataFrame, node_col: str = "node", src: str = "src", dst: str = "dst",
+               task_edges: int = TASK_EDGES) -> DataFrame:
+    """As ``connected_components``, but a graph of few edges takes one pass in one task instead of several rounds.
+
+    Nodes are plain values such as numbers or strings. Nodes without edges are never sent to that task.
+    """
+    links = written(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")), "edges")
+    if links.count() > task_edges:
+        return connected_components(nodes, links, node_col, "a", "b")
+    kind = links.schema["a"].dataType
+    found = links.coalesce(1).mapInPandas(_joined, T.StructType([T.StructField(c, kind) for c in (node_col, "component")]))
+    return written(nodes.select(node_col).distinct().join(found, node_col, "left").select(
+        node_col, F.coalesce("component", node_col).alias("component")), "labels")
+
+
+def _joined(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every node of the edges with the least node that it is linked with."""
+    above = {}
+
+    def least(node):
+        while above.setdefault(node, node) != node:
+            above[node] = node = above[above[node]]
+        return node
+
+    for edges in batches:
+        for a, b in zip(edges["a"], edges["b"]):
+            low, high = sorted((least(a), least(b)))
+            above[high] = low
+    yield pd.DataFrame(list(zip(above, map(least, list(above)))))

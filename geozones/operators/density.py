@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geozones.operators.components import connected_components
+from geozones.operators.components import components
 from geozones.operators.neighbours import Grid, contraction_cell, near_positions, radius_pairs, weighted_positions
 from geozones.session import written
 
@@ -33,7 +33,7 @@ def linked_cells(pos: DataFrame, radius_km: float, grid: Grid, strict: bool) ->
         .agg(F.min("pid").alias("pid"), F.min_by(F.struct("lat", "long"), "pid").alias("at")) \
         .select("node", "pid", "at.lat", "at.long")
     nodes = pos.select("node").distinct()
-    found = connected_components(nodes, _node_links(
+    found = components(nodes, _node_links(
         radius_pairs(places, radius_km, "pid", strict=strict, carry=["node"], grid=grid)), "node")
     placed = written(pos.join(found, "node").select(
         "pid", "lat", "long", "component", grid.wide_cell(radius_km).alias("cell")), "grouped-positions")
@@ -46,7 +46,7 @@ def linked_cells(pos: DataFrame, radius_km: float, grid: Grid, strict: bool) ->
     links = written(links, "group-links")
     if links.isEmpty():
         return found
-    merged = connected_components(found.select("component").distinct(), links, "component").toDF("component", "merged")
+    merged = components(found.select("component").distinct(), links, "component").toDF("component", "merged")
     return found.join(merged, "component").select("node", F.col("merged").alias("component"))
 
 

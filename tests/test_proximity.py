@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from geozones.functions.geo import EARTH_RADIUS_KM
-from geozones.operators.components import connected_components
+from geozones.operators.components import components, connected_components
 from geozones.operators.cubes import neighbour_counts, reach
 from geozones.operators.density import density_zones
 from geozones.operators.neighbours import radius_pairs
@@ -141,3 +141,13 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(n - 1).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     out = connected_components(nodes, edges, "node").collect()
     assert {r["component"] for r in out} == {0}
+
+
+def test_components_in_one_task_and_in_rounds(spark):
+    rnd = random.Random(3)
+    pairs = [(rnd.randrange(300), rnd.randrange(300)) for _ in range(220)] + [(7, 7)]
+    nodes, edges = spark.range(300).toDF("node"), spark.createDataFrame(pairs, "src long, dst long")
+    rounds = {tuple(r) for r in connected_components(nodes, edges).collect()}
+    for task_edges in (0, 1000):
+        assert {tuple(r) for r in components(nodes, edges, task_edges=task_edges).collect()} == rounds
+    assert components(nodes, edges.limit(0)).where("node = component").count() == 300
