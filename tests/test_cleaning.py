@@ -107,3 +107,9 @@ def test_exports_without_ids_keep_the_first_of_equal_lines(spark):
     got = {r["row_seq"]: r["reason"] for r in tag_lines(df, CleaningRules(key=None)).collect()}
     # Lines 5 and 2 are equal in every data column; 7 equals them too once the id is gone.
     assert got == {2: "kept", 5: "duplicate", 7: "duplicate", 9: "kept"}
+
+
+def test_kept_lines_parse_each_date_part_once(spark):
+    kept = clean_frame(spark.createDataFrame([line(1, "7"), line(2, "8")], SCHEMA)).select("row_seq", "lat")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(date_taken_year") == plan.count("RLIKE(date_upload_day") == 1
