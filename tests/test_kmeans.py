@@ -4,8 +4,9 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from geozones.operators.kmeans import assign, fit_kmeans, inertia
+from geozones.operators.kmeans import START_GRID, _cell_means, assign, fit_kmeans, inertia
 from geozones.operators.silhouette import mean_silhouette, sampled_silhouette, silhouette_samples
 
 
@@ -59,3 +60,12 @@ def test_fit_is_a_fixed_point(spark):
         assert math.isclose(c[0], sum(m[0] for m in members) / len(members), abs_tol=1e-9)
         assert math.isclose(c[1], sum(m[1] for m in members) / len(members), abs_tol=1e-9)
     assert inertia(df, result) >= 0
+
+
+def test_the_start_reads_a_bounded_number_of_cells(spark):
+    df = spark.range(200_000).select(F.rand(1).alias("lat"), (F.rand(2) * 2).alias("long")).persist()
+    means = _cell_means(df, ["lat", "long"], 9).toPandas()
+    assert len(means) <= (START_GRID + 1) ** 2 < df.count()
+    assert means["n"].sum() == df.count()
+    mean = df.agg(F.avg("lat"), F.avg("long")).first()
+    assert np.allclose([np.average(means[c], weights=means["n"]) for c in ("lat", "long")], mean)
