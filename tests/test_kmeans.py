@@ -6,6 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from geozones.operators import kmeans
 from geozones.operators.kmeans import START_GRID, _cell_means, assign, fit_kmeans, inertia
 from geozones.operators.silhouette import mean_silhouette, sampled_silhouette, silhouette_samples
 
@@ -69,3 +70,22 @@ def test_the_start_reads_a_bounded_number_of_cells(spark):
     assert means["n"].sum() == df.count()
     mean = df.agg(F.avg("lat"), F.avg("long")).first()
     assert np.allclose([np.average(means[c], weights=means["n"]) for c in ("lat", "long")], mean)
+
+
+def test_many_centres_settle_in_few_passes_over_the_points(spark):
+    df = spark.range(150_000).select(F.rand(5).alias("lat"), (F.rand(6) * F.rand(7)).alias("long")).persist()
+    result = fit_kmeans(df, ["lat", "long"], 60)
+    assert result.polish_rounds <= 20
+    x, c = df.toPandas().to_numpy(), np.array(result.centers)
+    label = ((x[:, None, :] - c) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.bincount(label, minlength=60).tolist() == list(result.sizes)
+    assert np.allclose([x[label == i].mean(axis=0) for i in range(60)], c, rtol=0, atol=1e-8)
+
+
+def test_borders_that_one_task_cannot_hold_are_settled_pass_by_pass(spark, monkeypatch):
+    df = spark.range(3000).select(F.rand(8).alias("lat"), F.rand(9).alias("long")).persist()
+    monkeypatch.setattr(kmeans, "BORDER_POINTS", 100)
+    result = fit_kmeans(df, ["lat", "long"], 5)
+    x, c = df.toPandas().to_numpy(), np.array(result.centers)
+    label = ((x[:, None, :] - c) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose([x[label == i].mean(axis=0) for i in range(5)], c, rtol=0, atol=1e-8)
