@@ -91,3 +91,20 @@ def test_incremental_day_range_reaches_the_scan(spark, sf_small):
     q = raw.where(incremental.received_between(dt.date(2015, 1, 1), dt.date(2015, 1, 31)))
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "LessThan(received_at" in plan and "GreaterThanOrEqual(received_at" in plan
+
+
+def test_a_batch_that_arrives_as_one_file_is_dealt_to_all_tasks(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    _land(spark, _arrivals(), f"{work}/landing", "f1.parquet", 1_000)
+    plans = []
+
+    def normalize(lines):
+        plans.append(lines._jdf.queryExecution().optimizedPlan().toString())
+        return normal(lines)
+
+    normal = cleaner.normalize
+    monkeypatch.setattr(cleaner, "normalize", normalize)
+    areas = spark.createDataFrame([(1, "city", 45.7, 45.8, 4.8, 4.9, 45.75, 4.85)], AREAS_SCHEMA)
+    batch = spark.read.schema(spark.createDataFrame([], SCHEMA).schema).parquet(f"{work}/landing")
+    cleaner.clean_batch(batch, 0, cleaner.StreamPaths(f"{work}/out"), areas)
+    assert plans[0].startswith("RepartitionByExpression [row_seq")
