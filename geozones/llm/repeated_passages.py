@@ -14,6 +14,7 @@ passage to remove. It is built in parts that fit in memory:
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -22,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geozones.llm import tables
 from geozones.llm import text_hashing as th
-from geozones.llm.tables import written
 from geozones.operators.lookups import lookup_join
 from geozones.sources.tables import read_table
 
@@ -35,6 +36,9 @@ SUBTREE_STRETCHES = 20_000
 
 _PLACE_BITS = np.uint64(26)
 
+# Tables in between hold each passage several times, so they are packed tightly.
+written = functools.partial(tables.written, compression="zstd")
+
 
 def _anchor_runs(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(prefix, first, last)``: anchors' hashes and the range of window starts that each one serves."""
