@@ -46,7 +46,8 @@ def linked_cells(pos: DataFrame, radius_km: float, grid: Grid, strict: bool) ->
     links = written(links, "group-links")
     if links.isEmpty():
         return found
-    merged = components(found.select("component").distinct(), links, "component").toDF("component", "merged")
+    groups = found.select(F.col("component").alias("group")).distinct()
+    merged = components(groups, links, "group").toDF("component", "merged")
     return found.join(merged, "component").select("node", F.col("merged").alias("component"))
 
 

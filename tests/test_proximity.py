@@ -10,7 +10,7 @@ from geozones.functions.geo import EARTH_RADIUS_KM
 from geozones.operators.components import components, connected_components
 from geozones.operators.cubes import neighbour_counts, reach
 from geozones.operators.density import density_zones
-from geozones.operators.neighbours import radius_pairs
+from geozones.operators.neighbours import Grid, radius_pairs
 from geozones.plans.proximity import chain_components
 
 
@@ -99,6 +99,19 @@ def test_chain_components_equal_union_find(spark):
         assert (got[i] == got[j]) == (find(i) == find(j))
 
 
+def _linked_behind_representatives(radius=0.05):
+    """Two close groups whose least ids are farther apart than the radius."""
+    step = Grid(45.0, 46.0).contraction_steps(radius / 4)[0]
+    return [((round(45.75 / step) + parts) * step, 4.85) for parts in (0.1, 0.9, 8.9, 8.1)]
+
+
+def test_chain_components_of_groups_whose_least_ids_are_far_apart(spark):
+    pts = _linked_behind_representatives()
+    assert hav(pts[0], pts[2]) > 0.05 > hav(pts[1], pts[3])
+    rows = chain_components(_frame(spark, pts), "row_seq", 0.05).collect()
+    assert [(r["component"], r["n_members"]) for r in rows] == [(0, 4)] * 4
+
+
 def dbscan(pts, radius, min_points):
     """(is_core, zone) of each point by the textbook rules."""
     near = [[j for j, q in enumerate(pts) if hav(p, q) <= radius] for p in pts]
