@@ -144,6 +144,11 @@ def test_density_zones_equal_plain_dbscan(spark):
             assert r["n_members"] == (None if zone is None else sum(z == zone for _, z in want))
 
 
+def test_density_zones_of_groups_whose_least_ids_are_far_apart(spark):
+    rows = density_zones(_frame(spark, _linked_behind_representatives()), "row_seq", 0.05, 2).collect()
+    assert [(r["is_core"], r["zone"], r["n_members"]) for r in rows] == [(True, 0, 4)] * 4
+
+
 def test_density_zones_of_no_points(spark):
     assert density_zones(_frame(spark, _points(3)).limit(0), "row_seq", 0.05, 10).count() == 0
 
