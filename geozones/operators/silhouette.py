@@ -3,47 +3,30 @@
 For a point p in cluster A, a = mean distance to the other points of A and
 b = the smallest mean distance to the points of another cluster;
 s = (b − a) / max(a, b), and 0 for a one-point cluster. Every point needs its
-summed distance to every cluster, which is a sum over all pairs; Euclidean
-distance has no sufficient statistics, so the pairs must be visited.
-
-The work is spread as a blocked all-pairs product, not a pair table:
-
-1. Points at identical coordinates and label collapse into one weighted position.
-2. Positions are hashed into B blocks of bounded size.
-3. Each (left block, right block) pair is one cogroup; a vectorised task
-   computes the distances of its two blocks in chunks and multiplies them by
-   the right block's weighted one-hot labels, giving per-cluster distance sums
-   for the left block's positions.
-4. Partial sums are added up per position by a hash aggregate.
-
-Pairs are never materialised as rows, every task handles at most
-``block_size``² distances whatever the cluster sizes are, and the number of
-tasks grows as (n / block_size)². The exact form stays quadratic by nature;
-:func:`sampled_silhouette` scores a fixed-size sample against all points,
-which grows linearly.
+summed distance to every cluster, which :mod:`geozones.operators.distance_sums`
+computes to rounding without visiting all pairs. Points at identical
+coordinates and label are collapsed into one weighted position first.
+
+:func:`sampled_silhouette` scores a sample of fixed size against all points.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geozones.operators.distance_sums import distance_sums
 from geozones.operators.sampling import sample_exact
 
-# Most positions per block, so a task's distance matrix stays small.
-DEFAULT_BLOCK = 4096
+# About the most positions a block; each is compared with those of its own and the neighbouring blocks.
+DEFAULT_BLOCK = 1024
 
 # Most distinct labels supported (one partial-sum column per label).
 MAX_LABELS = 1024
 
-# Rows of the left block handled per vectorised chunk inside a task.
-_CHUNK = 1024
-
 
 def _positions(points: DataFrame, features: list[str], label: str, id_col: str) -> DataFrame:
     """Distinct (features, label) with weight and a representative id."""
@@ -57,50 +40,6 @@ def _label_sizes(points: DataFrame, label: str) -> list[tuple]:
     return sorted((r[label], int(r["n"])) for r in rows)
 
 
-def _cluster_sums(left: DataFrame, right: DataFrame, features: list[str], k: int, left_blocks: int,
-                  right_blocks: int) -> DataFrame:
-    """Per left position: summed weighted distance to the right positions of each label index.
-
-    Each side is copied once per block of the other, so a left side of fixed size costs in proportion to the right one.
-    """
-    nf = len(features)
-    right_feats = [f"_r{j}" for j in range(nf)]
-    out_cols = [f"_s{i}" for i in range(k)]
-    schema = "_pid long, " + ", ".join(f"{c} double" for c in out_cols)
-
-    def block_pair(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        if lpdf.empty:
-            return pd.DataFrame({"_pid": pd.Series(dtype="int64"), **{c: pd.Series(dtype="float64") for c in out_cols}})
-        lx = lpdf[features].to_numpy(dtype=np.float64)
-        sums = np.zeros((len(lpdf), k), dtype=np.float64)
-        if not rpdf.empty:
-            rx = rpdf[right_feats].to_numpy(dtype=np.float64)
-            onehot = np.zeros((len(rpdf), k), dtype=np.float64)
-            onehot[np.arange(len(rpdf)), rpdf["_li"].to_numpy()] = rpdf["_w"].to_numpy(dtype=np.float64)
-            for start in range(0, len(lx), _CHUNK):
-                chunk = lx[start:start + _CHUNK]
-                d2 = np.zeros((len(chunk), len(rx)), dtype=np.float64)
-                for j in range(nf):
-                    diff = chunk[:, j:j + 1] - rx[None, :, j]
-                    d2 += diff * diff
-                sums[start:start + _CHUNK] = np.sqrt(d2) @ onehot
-        out = pd.DataFrame(sums, columns=out_cols)
-        out.insert(0, "_pid", lpdf["_pid"].to_numpy(dtype=np.int64))
-        return out
-
-    def block(n: int):
-        return F.pmod(F.xxhash64("_pid"), F.lit(n)).cast("int")
-
-    def every(n: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    lsel = left.select("_pid", *features, block(left_blocks).alias("_bl"), every(right_blocks).alias("_br"))
-    rsel = right.select(*[F.col(f).alias(r) for f, r in zip(features, right_feats)], "_w", "_li",
-                        every(left_blocks).alias("_bl"), block(right_blocks).alias("_br"))
-    partial = lsel.groupBy("_bl", "_br").cogroup(rsel.groupBy("_bl", "_br")).applyInPandas(block_pair, schema)
-    return partial.groupBy("_pid").agg(*[F.sum(c).alias(c) for c in out_cols])
-
-
 def _scores(sums: DataFrame, k: int, sizes: list[int]) -> DataFrame:
     """a, b and silhouette from per-label sums; needs ``_li`` (own label index)."""
     s_arr = F.array(*[F.col(f"_s{i}") for i in range(k)])
@@ -127,12 +66,11 @@ def silhouette_samples(points: DataFrame, label: str, features: list[str], id_co
     index = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(lab), F.lit(i))])
     pos = _positions(points, features, label, id_col).withColumn("_li", index[F.col(label)])
     pos = pos.persist(StorageLevel.MEMORY_AND_DISK)
-    n_pos = pos.count()
-    blocks = max(1, math.ceil(n_pos / block_size))
     k = len(labels)
-    sums = _cluster_sums(pos, pos, features, k, blocks, blocks)
-    scored = _scores(sums.join(pos.select("_pid", "_li", *features, label), "_pid"), k, [n for _, n in sizes])
-    per_point = points.join(scored.select(*features, label, "a", "b", "silhouette"), [*features, label])
+    sums = distance_sums(pos.select(*features, "_li", "_w"), pos, features, k, pos.count(), block_size)
+    scored = _scores(sums, k, [n for _, n in sizes])
+    per_point = points.withColumn("_li", index[F.col(label)]).join(
+        scored.select(*features, "_li", "a", "b", "silhouette"), [*features, "_li"])
     return per_point.select(id_col, label, "a", "b", "silhouette")
 
 
@@ -173,10 +111,8 @@ def sampled_silhouette(points: DataFrame, label: str, features: list[str], n_sam
     picked = sample_exact(points, n_sample, seed, id_col)
     left = _positions(picked, features, label, id_col).withColumn("_li", index[F.col(label)]) \
         .withColumnRenamed("_w", "_m")
-    blocks_r = max(1, math.ceil(pos.count() / block_size))
-    sums = _cluster_sums(left.select("_pid", *features, "_li"), pos, features, k,
-                         math.ceil(n_sample / block_size), blocks_r)
-    scored = _scores(sums.join(left.select("_pid", "_li", "_m"), "_pid"), k, [n for _, n in sizes])
+    sums = distance_sums(left.select(*features, "_li", "_m"), pos, features, k, pos.count(), block_size)
+    scored = _scores(sums, k, [n for _, n in sizes])
     agg = scored.agg((F.sum(F.col("silhouette") * F.col("_m")) / F.sum("_m")).alias("silhouette"))
     return agg.select(F.lit(n_points).cast("long").alias("n_points"), F.lit(k).cast("int").alias("n_labels"),
                       F.col("silhouette"), F.lit(n_sample).cast("long").alias("sampled_points"))

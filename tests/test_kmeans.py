@@ -4,9 +4,10 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from geozones.operators import kmeans
+from geozones.operators import distance_sums, kmeans
 from geozones.operators.kmeans import START_GRID, _cell_means, assign, fit_kmeans, inertia
 from geozones.operators.silhouette import mean_silhouette, sampled_silhouette, silhouette_samples
 
@@ -37,6 +38,23 @@ def test_silhouette_matches_numpy(spark):
         assert math.isclose(got[i], (b - a) / max(a, b), abs_tol=1e-9)
 
 
+def test_distance_sums_visit_few_pairs_and_equal_all_distances(spark):
+    draw = np.random.default_rng(2)
+    x = np.concatenate([draw.random((3000, 2)), 0.3 + draw.normal(0, 1e-3, (3000, 2)), [[50.0, -20.0]]])
+    group, weight = (x[:, 0] > 0.3) + 2 * (x[:, 1] > 0.7), draw.integers(1, 4, len(x))
+    rows = pd.DataFrame({"lat": x[:, 0], "long": x[:, 1], "_li": group.astype("int32"), "_w": weight})
+    pos = spark.createDataFrame(rows).persist()
+    got = distance_sums.distance_sums(pos, pos, ["lat", "long"], 4, len(x), 64).toPandas()
+    y = got[["lat", "long"]].to_numpy()
+    assert len(y) == len(x) and len(np.unique(y, axis=0)) == len(x)
+    d = np.sqrt(((y[:, None, :] - x) ** 2).sum(axis=2))
+    want = np.stack([d @ (weight * (group == i)) for i in range(4)], axis=1)
+    assert np.allclose(got[[f"_s{i}" for i in range(4)]].to_numpy(), want, rtol=1e-9, atol=1e-9)
+    cuts = distance_sums._cuts(x, 128)
+    boxes = distance_sums._boxes(distance_sums._in_blocks(pos, ["lat", "long"], cuts), ["lat", "long"], 128)
+    assert np.mean([len(boxes.around(block)[2]) for block in range(128, 256)]) < 32
+
+
 def test_sampled_silhouette_scores_its_sample_against_all_points(spark):
     rnd = random.Random(4)
     df = spark.createDataFrame([(i, rnd.gauss(i % 3, 0.2), rnd.random(), i % 3) for i in range(300)],
