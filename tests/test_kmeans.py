@@ -50,8 +50,8 @@ def test_distance_sums_visit_few_pairs_and_equal_all_distances(spark):
     d = np.sqrt(((y[:, None, :] - x) ** 2).sum(axis=2))
     want = np.stack([d @ (weight * (group == i)) for i in range(4)], axis=1)
     assert np.allclose(got[[f"_s{i}" for i in range(4)]].to_numpy(), want, rtol=1e-9, atol=1e-9)
-    cuts = distance_sums._cuts(x, 128)
-    boxes = distance_sums._boxes(distance_sums._in_blocks(pos, ["lat", "long"], cuts), ["lat", "long"], 128)
+    cuts = distance_sums.box_cuts(x, 128)
+    boxes = distance_sums._boxes(distance_sums.in_blocks(pos, ["lat", "long"], cuts), ["lat", "long"], 128)
     assert np.mean([len(boxes.around(block)[2]) for block in range(128, 256)]) < 32
 
 

@@ -56,6 +56,13 @@ def test_neighbour_counts_equal_brute_force(spark):
     assert sum(got.values()) % 2 == 0
 
 
+def test_neighbour_counts_of_many_blocks(spark):
+    pts = _points(seed=7)
+    for radius in (0.012, 0.05, 3.0):
+        got = {r["row_seq"]: r["n_within"] for r in neighbour_counts(_frame(spark, pts), radius, "row_seq", 8).collect()}
+        assert got == {i: sum(hav(p, q) <= radius for q in pts) - 1 for i, p in enumerate(pts)}
+
+
 def test_neighbour_counts_at_other_radii(spark):
     pts = _points(seed=6)
     for radius in (0.0001, 0.012, 3.0, 21_000.0):
