@@ -10,6 +10,7 @@ from geozones.functions.geo import EARTH_RADIUS_KM
 from geozones.operators.components import components, connected_components
 from geozones.operators.cubes import neighbour_counts, reach
 from geozones.operators.density import density_zones
+from geozones.operators.lookups import lookup_join
 from geozones.operators.neighbours import Grid, radius_pairs
 from geozones.plans.proximity import chain_components
 
@@ -176,3 +177,10 @@ def test_components_in_one_task_and_in_rounds(spark):
     for task_edges in (0, 1000):
         assert {tuple(r) for r in components(nodes, edges, task_edges=task_edges).collect()} == rounds
     assert components(nodes, edges.limit(0)).where("node = component").count() == 300
+
+
+def test_growing_lookups_are_not_gathered_on_the_driver(spark):
+    rows, lookup = spark.range(100).selectExpr("id", "id % 7 AS key"), spark.range(7).selectExpr("id AS key", "id * 2 AS twice")
+    found = lookup_join(rows, lookup, ["key"], "id", growing=True)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r["id"], r["twice"]) for r in found.collect()} == {(i, i % 7 * 2) for i in range(100)}
