@@ -30,7 +30,7 @@ LEVELS = 10
 def kept_photos(spark: SparkSession, base_dir: str) -> DataFrame:
     """The kept lines with their place, owner, tags and time of capture."""
     hour, minute = parse_int("date_taken_hour"), parse_int("date_taken_minute")
-    kept = tagged_lines(spark, base_dir).where(F.col("reason") == "kept")
+    kept = tagged_lines(spark, base_dir, duplicates=False).where(F.col("reason") == "kept")
     return kept.select("row_seq", "owner", "tags", "taken_date", F.col("lat_value").alias("lat"),
                        F.col("long_value").alias("long"),
                        F.when(hour.between(0, 23) & minute.between(0, 59), 60 * hour + minute).alias("minute"))

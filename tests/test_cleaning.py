@@ -113,3 +113,20 @@ def test_kept_lines_parse_each_date_part_once(spark):
     kept = clean_frame(spark.createDataFrame([line(1, "7"), line(2, "8")], SCHEMA)).select("row_seq", "lat")
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE(date_taken_year") == plan.count("RLIKE(date_upload_day") == 1
+
+
+def test_clean_lines_leave_duplicates_unparsed(spark):
+    lines = spark.createDataFrame([line(1, "7"), line(2, "7"), line(3, "8", lat="1e400")], SCHEMA)
+    parsed = tag_lines(lines, duplicates=False)
+    assert {r["row_seq"]: (r["reason"], r["lat_value"]) for r in parsed.collect()} == {
+        1: ("kept", 45.75), 3: ("outside_area", None)}
+    assert "LeftOuter" not in clean_frame(lines)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_no_value_is_parsed_again_for_its_range(spark):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = clean_frame(spark.createDataFrame([line(1, "7")], SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("RLIKE(date_taken_year") == plan.count("regexp_extract(lat") == 1
