@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from geozones.llm import text_hashing as th
 from geozones.llm.tables import without_ids, written
-from geozones.operators.components import connected_components
+from geozones.operators.components import components
 from geozones.operators.lookups import lookup_join
 from geozones.sources.tables import read_table
 
@@ -184,7 +184,7 @@ def _rare_shingle_pairs(entries: DataFrame, groups: DataFrame, sets: DataFrame,
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``groups`` after joining those that ``links`` connect; only linked groups take part in the search."""
     ends = links.select(F.explode(F.array("of_a", "of_b")).alias("component"))
-    joined = connected_components(ends, links, "component", "of_a", "of_b").toDF("component", "merged")
+    joined = components(ends, links, "component", "of_a", "of_b").toDF("component", "merged")
     return written(lookup_join(groups, joined, ["component"], "doc", "left")
                    .select("doc", F.coalesce("merged", "component").alias("component")), "groups")
 

@@ -184,3 +184,10 @@ def test_growing_lookups_are_not_gathered_on_the_driver(spark):
     found = lookup_join(rows, lookup, ["key"], "id", growing=True)
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert {(r["id"], r["twice"]) for r in found.collect()} == {(i, i % 7 * 2) for i in range(100)}
+
+
+def test_components_may_name_their_nodes_component(spark):
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "component string")
+    edges = spark.createDataFrame([("b", "a")], "src string, dst string")
+    found = components(nodes, edges, "component").toDF("node", "least")
+    assert {tuple(r) for r in found.collect()} == {("a", "a"), ("b", "a"), ("c", "c")}
